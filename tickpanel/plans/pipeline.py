@@ -1,0 +1,134 @@
+"""The feature build (Mode 1) and scoring (Mode 2) as compositions of operators.
+
+Feature build, over bars and daily risk rows scanned by delivery date:
+
+1. bars are de-duplicated and reduced to session marks per instrument-day
+   (a map-side combined aggregate), and daily risk rows are reduced to the
+   latest delivery per key; both meet at day grain;
+2. the forward target: closing return, next observed morning, raw return,
+   division by volatility, winsorising at exact quantiles;
+3. rolling features: previous targets (daily lags) and the last tick
+   returns and volumes up to the cutoff (intraday lags, across days);
+4. liquidity weights, the weighted market series, and a regime per date
+   from the hidden Markov models;
+5. the inner join of features, weights and targets, with the regime, and
+   basis-point scaling.
+
+The day-grain marks and the rolling features are each read by several
+later steps, so they are checkpointed to the shared checkpoint folder: a
+lost executor then recomputes from there instead of from the raw bars.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickpanel.config import DEFAULT, PanelConfig, flat_table_cols
+from tickpanel.operators import bars as ob
+from tickpanel.operators import features as of
+from tickpanel.operators import regime as orr
+from tickpanel.operators import sessions as os_
+from tickpanel.operators.joins import broadcast_if_small
+from tickpanel.operators.metrics import weighted_r2
+from tickpanel.operators.quantiles import clip, clip_bounds
+from tickpanel.operators.trees import score_rows
+from tickpanel.sources.tables import to_flat
+from tickpanel.sources.workspace import cut_lineage
+
+KEY = ["id", "trade_date"]
+
+
+@dataclass
+class DayPanel:
+    """Day-grain results of the first pipeline steps."""
+
+    clean_bars: DataFrame  # one row per (id, trade_date, time), with event time
+    day: DataFrame  # session marks with est_vol and mdv_63, one row per instrument-day with bars
+    forward: DataFrame  # closing rows with raw and normalised targets
+
+
+def day_panel(bars: DataFrame, daily: DataFrame, cfg: PanelConfig = DEFAULT, checkpoint: bool = True) -> DayPanel:
+    clean = ob.distinct_bars(bars)
+    risk = ob.risk_values(daily)
+    marks = os_.session_marks(clean, cfg.cutoff)
+    day = os_.daily_first_values(marks, risk)
+    if checkpoint:
+        day = cut_lineage(day)
+    return DayPanel(clean, day, os_.forward_returns(day))
+
+
+def clipped_target(forward: DataFrame, cfg: PanelConfig = DEFAULT, bounds: DataFrame | None = None) -> DataFrame:
+    """(id, trade_date, target): the normalised target winsorised at exact quantiles (or given bounds)."""
+    if bounds is None:
+        bounds = clip_bounds(forward, "norm_target", cfg.clip_low, cfg.clip_high)
+    b = F.broadcast(bounds.select("lo", "hi"))
+    return forward.crossJoin(b).select(*KEY, clip("norm_target", "lo", "hi").alias("target"))
+
+
+def rolling_features(panel: DayPanel, target: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """(id, trade_date, ret_d, ret_t, vol_t) as fractions, one row per instrument-day in either part."""
+    lagged = os_.lagged_target(target)
+    daily = of.daily_lags(lagged, cfg.daily_lags)
+    ticks = ob.tick_values(panel.clean_bars, cfg.slice_seconds)
+    intraday = ob.intraday_lags(ticks, cfg.cutoff, cfg.intraday_lags)
+    return of.rolling_features(daily, intraday, cfg.daily_lags, cfg.intraday_lags)
+
+
+def market_regime(rolling: DataFrame, weights: DataFrame, models: DataFrame) -> DataFrame:
+    """(trade_date, regime): majority state over the models, decoded on the weighted market series."""
+    series = of.market_series(rolling, weights)
+    return orr.regime_vote(orr.regime_decode(series, models)).select("trade_date", "regime")
+
+
+def build_features(
+    bars: DataFrame,
+    daily: DataFrame,
+    models: DataFrame,
+    cfg: PanelConfig = DEFAULT,
+) -> DataFrame:
+    """The feature table in array form, target and return lags in basis points.
+
+    Columns: id, trade_date, ret_d, ret_t, vol_t, regime, sample_weight, target.
+    """
+    panel = day_panel(bars, daily, cfg)
+    target = clipped_target(panel.forward, cfg)
+    rolling = cut_lineage(rolling_features(panel, target, cfg))
+    weights = of.sample_weights(panel.day)
+    regimes = market_regime(rolling, weights, models)
+    joined = rolling.join(weights, KEY, "inner").join(target, KEY, "inner")
+    joined = joined.join(broadcast_if_small(regimes), "trade_date", "left")
+    out = joined.select(
+        "id", "trade_date", "ret_d", "ret_t", "vol_t", F.col("regime").cast("int"), "sample_weight", "target"
+    )
+    return of.scale_bps(out, cfg.bps)
+
+
+def flat_features(arrays: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Array form -> the 77 stored columns, in order."""
+    return to_flat(arrays, cfg.daily_lags, cfg.intraday_lags).select(*flat_table_cols(cfg.daily_lags, cfg.intraday_lags))
+
+
+def score_features(flat: DataFrame, tree_nodes: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Add ``score`` (tree ensemble, in basis points) to flat feature rows; regime is read as an integer."""
+    from tickpanel.sources.tables import regime_as_int
+
+    f = flat.withColumn("regime", regime_as_int("regime"))
+    return score_rows(f, tree_nodes)
+
+
+def predictions(scored: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """(trade_date, bar_time, id, pred): score divided by the basis-point factor, stamped at the cutoff."""
+    return scored.select(
+        "trade_date",
+        F.lit(cfg.cutoff).alias("bar_time"),
+        "id",
+        (F.col("score") / F.lit(cfg.bps)).alias("pred"),
+    )
+
+
+def score_report(scored: DataFrame) -> DataFrame:
+    """Weighted R² of score against target (both in basis points), with row counts."""
+    return weighted_r2(scored, "target", "score", "sample_weight")
