@@ -4,7 +4,9 @@ A tree table has one row per node: splits name a feature and either a
 threshold (go left when value <= threshold) or a list of categories (go
 left when the value, as an integer, is in the list); a null or NaN value
 goes left exactly when ``missing_left`` is true. Leaves carry a value, and
-a row's score is the sum of the leaves it reaches, one per tree.
+a row's score is the sum of the leaves it reaches, one per tree. A split
+whose chosen child is missing from the table ends that tree's path, and the
+tree then adds nothing to the score.
 
 The node table is model parameters, not data: it is collected once, after
 a size check. Two evaluation paths give the same scores:
@@ -47,7 +49,12 @@ def load_trees(tree_nodes: DataFrame, max_nodes: int = MAX_NODES) -> dict[int, d
 
 
 def _is_leaf(node: dict) -> bool:
-    return node.get("feature") is None or node.get("left_child") is None
+    return node.get("feature") is None
+
+
+def _child(node: dict, side: str) -> int | None:
+    c = node.get(side)
+    return None if c is None else int(c)
 
 
 def used_features(trees: dict[int, dict[int, dict]]) -> list[str]:
@@ -70,15 +77,17 @@ def _sql_split(node: dict) -> str:
     return f"CASE WHEN {x} IS NULL OR isnan({x}) THEN {missing} ELSE {test} END"
 
 
-def _sql_tree(nodes: dict[int, dict], node_id: int = 0, depth: int = 0) -> str:
+def _sql_tree(nodes: dict[int, dict], node_id: int | None = 0, depth: int = 0) -> str:
     if depth > 512:
         raise ValueError("tree deeper than 512 levels or cyclic")
-    node = nodes[node_id]
+    node = nodes.get(node_id) if node_id is not None else None
+    if node is None:
+        return "CAST(0.0 AS DOUBLE)"
     if _is_leaf(node):
         v = node.get("value")
         return f"CAST({float(v) if v is not None else 0.0!r} AS DOUBLE)"
-    left = _sql_tree(nodes, int(node["left_child"]), depth + 1)
-    right = _sql_tree(nodes, int(node["right_child"]), depth + 1)
+    left = _sql_tree(nodes, _child(node, "left_child"), depth + 1)
+    right = _sql_tree(nodes, _child(node, "right_child"), depth + 1)
     return f"(CASE WHEN {_sql_split(node)} THEN {left} ELSE {right} END)"
 
 
@@ -96,14 +105,16 @@ class FlatEnsemble:
 
     def __init__(self, trees: dict[int, dict[int, dict]], features: list[str]):
         fidx = {f: i for i, f in enumerate(features)}
-        feat, thr, left, right, miss, value, cat_rows = [], [], [], [], [], [], []
         roots = []
+        # Index 0 is a leaf worth 0: where a path leads to a child missing
+        # from the table, or a tree has no root.
+        feat, thr, left, right, miss, value, cat_rows = [-1], [0.0], [0], [0], [False], [0.0], [None]
         for t in sorted(trees):
             nodes = trees[t]
             base = len(feat)
             order = sorted(nodes)
             local = {nid: base + k for k, nid in enumerate(order)}
-            roots.append(local[0])
+            roots.append(local.get(0, 0))
             for nid in order:
                 n = nodes[nid]
                 if _is_leaf(n):
@@ -117,8 +128,8 @@ class FlatEnsemble:
                 else:
                     feat.append(fidx[n["feature"]])
                     thr.append(float(n["threshold"]) if n.get("threshold") is not None else np.nan)
-                    left.append(local[int(n["left_child"])])
-                    right.append(local[int(n["right_child"])])
+                    left.append(local.get(_child(n, "left_child"), 0))
+                    right.append(local.get(_child(n, "right_child"), 0))
                     miss.append(bool(n["missing_left"]))
                     value.append(0.0)
                     cats = n.get("categories")
@@ -151,11 +162,11 @@ class FlatEnsemble:
                 nid, d = stack.pop()
                 if d > 512:
                     raise ValueError("tree deeper than 512 levels or cyclic")
-                n = nodes[nid]
-                if _is_leaf(n):
+                n = nodes.get(nid)
+                if n is None or _is_leaf(n):
                     best = max(best, d)
                 else:
-                    stack += [(int(n["left_child"]), d + 1), (int(n["right_child"]), d + 1)]
+                    stack += [(_child(n, "left_child"), d + 1), (_child(n, "right_child"), d + 1)]
         return best
 
     def score(self, x: np.ndarray) -> np.ndarray:
