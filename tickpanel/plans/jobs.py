@@ -435,3 +435,75 @@ def approx_busiest_instruments(spark: SparkSession, tables_dir: str) -> DataFram
     """Instruments carrying more than about 1/150 of all bar rows, with their row counts."""
     return oa.busiest_ids(_bars(spark, tables_dir))
 
+
+
+# ---------------------------------------------------------------- the two modes and their tables
+
+
+def build_feature_table(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Mode 1 over the files dated in [start, end]: write the feature table, return it as written."""
+    from tickpanel.plans import modes
+    from tickpanel.sources import sinks
+    from tickpanel.sources.workspace import run_dir
+
+    out = run_dir(spark, "feature-table")
+    modes.build(spark, tables_dir, out, start, end)
+    return sinks.read_feature_days(spark, out)
+
+
+def score_feature_table(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Mode 2 over trade dates [start, end]: score, report weighted R², write and return the predictions."""
+    from tickpanel.plans import modes
+    from tickpanel.sources import sinks
+    from tickpanel.sources.workspace import run_dir
+
+    out = run_dir(spark, "predictions")
+    rep = modes.score(spark, f"{tables_dir.rstrip('/')}/feature_rows.parquet",
+                      f"{tables_dir.rstrip('/')}/tree_nodes.parquet", out, start, end)
+    print(rep)
+    return sinks.read_predictions(spark, out)
+
+
+def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scoring job's predictions written as one CSV file with a header, read back in file order."""
+    from tickpanel.plans import modes
+    from tickpanel.sources import sinks
+    from tickpanel.sources.workspace import run_dir
+
+    out = run_dir(spark, "predictions")
+    features = st.scan_feature_days(_features(spark, tables_dir))
+    preds, rep = modes.score_table(features, st.read_table(spark, tables_dir, "tree_nodes"))
+    print(rep)
+    sinks.write_predictions(preds, out, single_file=True)
+    return sinks.read_predictions(spark, out)
+
+
+def build_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the feature table from all files and score it without storing it; report weighted R²."""
+    from tickpanel.plans import modes
+
+    preds, rep = modes.build_and_score(spark, tables_dir, f"{tables_dir.rstrip('/')}/tree_nodes.parquet")
+    print(rep)
+    return preds
+
+
+def upsert_daily_risk(spark: SparkSession, tables_dir: str, files_per_step: int = 16) -> DataFrame:
+    """Apply the daily risk files in file-date order to a clean table; return the table."""
+    from tickpanel.sources import sinks
+    from tickpanel.sources.workspace import run_dir
+
+    out = run_dir(spark, "daily-risk")
+    sinks.apply_daily_files(spark, _daily(spark, tables_dir), out, files_per_step)
+    return sinks.read_daily_table(spark, out)
+
+
+def resume_feature_build(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """The feature table built in restartable stages; returns the table once complete."""
+    from tickpanel.plans.resume import resume_build
+    from tickpanel.sources import sinks
+    from tickpanel.sources.workspace import run_dir
+
+    out = run_dir(spark, "feature-table")
+    while not resume_build(spark, tables_dir, out, start, end):
+        pass
+    return sinks.read_feature_days(spark, out)

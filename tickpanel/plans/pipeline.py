@@ -97,7 +97,13 @@ def build_features(
     target = clipped_target(panel.forward, cfg)
     rolling = cut_lineage(rolling_features(panel, target, cfg))
     weights = of.sample_weights(panel.day)
-    regimes = market_regime(rolling, weights, models)
+    return assemble_table(rolling, weights, target, market_regime(rolling, weights, models), cfg)
+
+
+def assemble_table(
+    rolling: DataFrame, weights: DataFrame, target: DataFrame, regimes: DataFrame, cfg: PanelConfig = DEFAULT
+) -> DataFrame:
+    """Inner join of lags, weights and targets on (id, trade_date), the date's regime, then bps scaling."""
     joined = rolling.join(weights, KEY, "inner").join(target, KEY, "inner")
     joined = joined.join(broadcast_if_small(regimes), "trade_date", "left")
     out = joined.select(

@@ -9,6 +9,7 @@ by ``trade_date``, so a bar delivered late is found under its delivery day.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def parse_day(value: str | dt.date | None, what: str = "date") -> dt.date | None
     if value is None or isinstance(value, dt.date):
         return value
     try:
-        if len(value) != 10:
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value):
             raise ValueError
         return dt.date.fromisoformat(value)
     except ValueError:
