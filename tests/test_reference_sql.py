@@ -44,6 +44,9 @@ KEYS = {
     "weighted_r2": [],
     "r2_by_date": ["trade_date"],
     "r2_by_regime": ["regime"],
+    "score_feature_table": ["id", "trade_date"],
+    "write_predictions": ["id", "trade_date"],
+    "upsert_daily_risk": ["trade_date", "id"],
 }
 
 JOB = {name: getattr(jobs, name) for name in KEYS if hasattr(jobs, name)}

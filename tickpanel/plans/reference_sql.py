@@ -300,6 +300,16 @@ WEIGHTED_R2_SQL = _r2()
 R2_BY_DATE_SQL = _r2("trade_date")
 R2_BY_REGIME_SQL = _r2("regime")
 
+SCORE_FEATURE_TABLE_SQL = (
+    f"WITH RECURSIVE {_SCORES}\nSELECT trade_date, '15:30:00' AS bar_time, id, score / 1e4 AS pred FROM scored"
+)
+UPSERT_DAILY_RISK_SQL = """
+SELECT trade_date, id, est_vol, mdv_63, sector, file_name
+FROM (SELECT *, row_number() OVER (PARTITION BY trade_date, id
+                                   ORDER BY try_strptime(substr(file_name, 5, 8), '%Y%m%d') DESC, file_name DESC) AS rn
+      FROM daily_risk)
+WHERE rn = 1"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "session_marks": SESSION_MARKS_SQL,
@@ -337,4 +347,7 @@ BY_QUERY = {
     "weighted_r2": WEIGHTED_R2_SQL,
     "r2_by_date": R2_BY_DATE_SQL,
     "r2_by_regime": R2_BY_REGIME_SQL,
+    "score_feature_table": SCORE_FEATURE_TABLE_SQL,
+    "write_predictions": SCORE_FEATURE_TABLE_SQL,
+    "upsert_daily_risk": UPSERT_DAILY_RISK_SQL,
 }
