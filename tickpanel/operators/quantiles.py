@@ -46,7 +46,8 @@ def exact_quantiles(
     left-join their group list to keep such groups with null bounds).
     """
     groups = list(group_cols)
-    v = values.select(*groups, F.col(value_col).cast("double").alias(_V)).where(F.col(_V).isNotNull())
+    # The values are read by several passes below; keep them after the first.
+    v = values.select(*groups, F.col(value_col).cast("double").alias(_V)).where(F.col(_V).isNotNull()).cache()
     spark = values.sparkSession
 
     sizes = v.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_values"))
