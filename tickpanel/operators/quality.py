@@ -63,12 +63,20 @@ def validate_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     (NaN or infinite value), 'repeat' (each copy after the first). Nulls,
     late delivery and falling volume are not reasons.
     """
-    checks = [
+    return _split_by_reasons(bars.select(*BAR_COLS), BAR_COLS, _bar_checks())
+
+
+def _bar_checks() -> list[tuple[str, F.Column]]:
+    return [
         ("bad_time", ~F.coalesce(F.col("bar_time").rlike(TIME_RE), F.lit(False))),
         ("bad_file", ~F.coalesce(F.col("file_name").rlike(BAR_FILE_RE), F.lit(False)) | bar_file_date("file_name").isNull()),
         ("not_finite", _not_finite("cum_return_resid") | _not_finite("cum_volume")),
     ]
-    return _split_by_reasons(bars.select(*BAR_COLS), BAR_COLS, checks)
+
+
+def bar_row_reasons() -> F.Column:
+    """The sorted reasons that a single bar row is invalid, repeats aside (empty when valid)."""
+    return _reasons(_bar_checks())
 
 
 def validate_daily_risk(daily: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -148,6 +148,8 @@ LAGGED_TARGET_SQL = _with() + "SELECT id, trade_date, prev_target FROM lagged"
 DAILY_LAGS_SQL = _with(_DAILY) + "SELECT * FROM dlags"
 TICK_RETURNS_SQL = _with() + "SELECT id, ts, tick_return FROM ticks"
 TICK_VOLUMES_SQL = _with() + "SELECT id, ts, tick_volume FROM ticks"
+TICK_VALUES_SQL = _with() + "SELECT id, ts, tick_return, tick_volume FROM ticks"
+FORWARD_RETURNS_SQL = _with() + "SELECT id, trade_date, raw_target, norm_target FROM fwd"
 VOLUME_CORRECTIONS_SQL = _with() + (
     "SELECT id, ts, cum_volume, prev_cum_volume, tick_volume AS decrease FROM ticks "
     "WHERE prev_cum_volume IS NOT NULL AND tick_volume < 0"
