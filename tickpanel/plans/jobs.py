@@ -507,3 +507,25 @@ def resume_feature_build(spark: SparkSession, tables_dir: str, start=None, end=N
     while not resume_build(spark, tables_dir, out, start, end):
         pass
     return sinks.read_feature_days(spark, out)
+
+
+# ---------------------------------------------------------------- training
+
+
+def train_return_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train a tree ensemble on all but the latest 5 dates, report R², write and return the tree table."""
+    from tickpanel.plans import training
+    from tickpanel.sources.workspace import run_dir
+
+    trees, rep = training.train_return_trees(_features(spark, tables_dir))
+    print(rep)
+    out = run_dir(spark, "trees")
+    trees.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-sample scores of every stored row from models retrained on a rolling window of dates."""
+    from tickpanel.plans import training
+
+    return training.walk_forward_backtest(_features(spark, tables_dir))
