@@ -20,18 +20,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpanel.config import DEFAULT, ret_t_cols, vol_t_cols
-from tickpanel.functions import cutoff_micros, event_ts, finite, safe_div, time_micros
+from tickpanel.functions import bar_file_date, cutoff_micros, event_ts, finite, safe_div, time_micros
 
 KEY = ["id", "trade_date"]
 
 
+def delivery_order(file_name: str | F.Column = "file_name", bar_time: str | F.Column = "bar_time") -> F.Column:
+    """A long that orders copies of one bar: later delivery file first, then spelling of the time.
+
+    Files are ordered by the date in their name (a malformed name counts as
+    older than any dated file). Among spellings of one time of day, the
+    order is that of the strings: a missing leading zero ranks above one
+    (``9:45`` above ``09:45``), and a longer fraction above a shorter one.
+    """
+    t = F.col(bar_time) if isinstance(bar_time, str) else bar_time
+    day = F.coalesce(F.datediff(bar_file_date(file_name), F.lit("1970-01-01")), F.lit(-1)).cast("long")
+    spelling = F.when(t.rlike("^[0-9]:"), F.lit(16)).otherwise(F.lit(0)) + F.least(F.length(t), F.lit(15))
+    return (day + 1) * F.lit(64) + spelling
+
+
 def distinct_bars(bars: DataFrame) -> DataFrame:
     """One row per (id, trade_date, time of day), with its event time.
 
     Copies of a bar, and the same bar spelt differently (``15:30:00`` and
     ``15:30:00.000``), are taken once; if deliveries disagree the latest
-    file wins. NaN and infinite values become null. Bars whose time cannot
-    be parsed are left out (``validate_bars`` reports them).
+    file wins (``delivery_order``). NaN and infinite values become null.
+    Bars whose time cannot be parsed are left out (``validate_bars`` reports
+    them). The aggregate keeps only fixed-width values, so Spark combines
+    copies in a hash aggregate before the shuffle.
     """
     b = bars.select(
         "id",
@@ -39,22 +55,19 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
         time_micros("bar_time").alias("micros"),
         finite("cum_return_resid").alias("cum_return_resid"),
         finite("cum_volume").alias("cum_volume"),
-        "file_name",
-        "bar_time",
+        delivery_order().alias("_order"),
     ).where(F.col("micros").isNotNull())
     g = b.groupBy("id", "trade_date", "micros").agg(
-        F.max_by(
-            F.struct("cum_return_resid", "cum_volume"),
-            F.struct("file_name", "bar_time"),
-        ).alias("v")
+        F.max_by("cum_return_resid", "_order").alias("cum_return_resid"),
+        F.max_by("cum_volume", "_order").alias("cum_volume"),
     )
     return g.select(
         "id",
         "trade_date",
         "micros",
         event_ts("trade_date", "micros").alias("ts"),
-        F.col("v.cum_return_resid").alias("cum_return_resid"),
-        F.col("v.cum_volume").alias("cum_volume"),
+        "cum_return_resid",
+        "cum_volume",
     )
 
 

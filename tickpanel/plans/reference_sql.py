@@ -31,7 +31,11 @@ b0 AS (
 ),
 cb AS (
   SELECT id, trade_date, us, CAST(trade_date AS TIMESTAMP) + to_microseconds(us) AS ts, c, v
-  FROM (SELECT *, row_number() OVER (PARTITION BY id, trade_date, us ORDER BY file_name DESC, bar_time DESC) AS rn
+  FROM (SELECT *, row_number() OVER (PARTITION BY id, trade_date, us
+                                     ORDER BY coalesce(CASE WHEN regexp_full_match(file_name, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[.]csv')
+                                                       THEN try_strptime(file_name, '%Y-%m-%d.csv') END,
+                                                       TIMESTAMP '1900-01-01') DESC,
+                                              regexp_matches(bar_time, '^[0-9]:') DESC, length(bar_time) DESC) AS rn
         FROM b0 WHERE us IS NOT NULL)
   WHERE rn = 1
 ),
