@@ -44,16 +44,19 @@ def safe_div(num: str | Column, den: str | Column) -> Column:
 
 
 def time_micros(bar_time: str | Column) -> Column:
-    """Microseconds since midnight of a bar time; null when malformed."""
-    t = _col(bar_time)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIME_RE, i).try_cast("long")
+    """Microseconds since midnight of a bar time; null when malformed.
 
-    frac = F.regexp_extract(t, TIME_RE, 4)
+    One regular-expression test validates the text; the parts are then cut
+    out with plain splits, which cost far less per row than a regex each.
+    """
+    t = _col(bar_time)
+    parts = F.split(t, ":")
+    sec_frac = parts[2]
+    sec = F.substring_index(sec_frac, ".", 1)
+    frac = F.when(F.instr(sec_frac, ".") > 0, F.substring_index(sec_frac, ".", -1)).otherwise(F.lit(""))
     frac_us = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").try_cast("long"))
-    total = ((part(1) * 60 + part(2)) * 60 + part(3)) * _MICROS + frac_us
-    return F.when(t.rlike(TIME_RE), total)
+    total = ((parts[0].try_cast("long") * 60 + parts[1].try_cast("long")) * 60 + sec.try_cast("long")) * _MICROS
+    return F.when(t.rlike(TIME_RE), total + frac_us)
 
 
 def event_ts(trade_date: str | Column, micros: str | Column) -> Column:
@@ -74,7 +77,7 @@ def cutoff_micros(cutoff: str) -> int:
 def bar_file_date(file_name: str | Column) -> Column:
     """Delivery date of a bar file named YYYY-MM-DD.csv; null if malformed or not a real date."""
     f = _col(file_name)
-    return F.try_to_date(F.regexp_extract(f, BAR_FILE_RE, 1), "yyyy-MM-dd")
+    return F.when(f.rlike(BAR_FILE_RE), F.try_to_date(F.substring(f, 1, 10), "yyyy-MM-dd"))
 
 
 def daily_file_date(file_name: str | Column) -> Column:

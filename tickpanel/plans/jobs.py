@@ -32,7 +32,7 @@ KEY = ["id", "trade_date"]
 
 
 def _bars(spark: SparkSession, d: str) -> DataFrame:
-    return st.read_table(spark, d, "bars")
+    return st.spread(st.read_table(spark, d, "bars"))
 
 
 def _daily(spark: SparkSession, d: str) -> DataFrame:
@@ -40,7 +40,7 @@ def _daily(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, d: str) -> DataFrame:
-    return st.read_table(spark, d, "feature_rows")
+    return st.spread(st.read_table(spark, d, "feature_rows"))
 
 
 def _panel(spark: SparkSession, d: str) -> pl.DayPanel:
@@ -52,7 +52,7 @@ def _panel(spark: SparkSession, d: str) -> pl.DayPanel:
 
 def scan_bars_by_file_date(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Bar rows of the delivery files dated in [start, end] (default: all), unchanged."""
-    return st.scan_bars(_bars(spark, tables_dir), start, end)
+    return st.scan_bars(st.read_table(spark, tables_dir, "bars"), start, end)
 
 
 def scan_daily_by_file_date(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
@@ -70,7 +70,7 @@ def scan_feature_days(spark: SparkSession, tables_dir: str, start=None, end=None
 
 def load_enriched_bars(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Each distinct bar with its event time and its instrument's latest daily risk values."""
-    b = st.scan_bars(_bars(spark, tables_dir), start, end)
+    b = st.scan_bars(st.read_table(spark, tables_dir, "bars"), start, end)
     d = st.scan_daily(_daily(spark, tables_dir), start, end, check=False)
     e = ob.enrich(ob.distinct_bars(b), ob.risk_values(d))
     return e.select("id", "trade_date", "ts", "cum_return_resid", "cum_volume", "est_vol", "mdv_63")

@@ -25,6 +25,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than there are cores.
+
+    A large table stored as one file with one row group is read by a single
+    task, which then also does all the per-row parsing. A round-robin
+    repartition hands the rows to every core first. A table of many files
+    is already read in parallel and is returned unchanged, so this costs
+    nothing at scale. Filters do not pass a repartition, so callers spread
+    after their scan filters.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def parse_day(value: str | dt.date | None, what: str = "date") -> dt.date | None:
     """Parse a YYYY-MM-DD bound; any other form is rejected."""
     if value is None or isinstance(value, dt.date):
@@ -68,6 +84,7 @@ def scan_bars(bars: DataFrame, start=None, end=None, check: bool = True) -> Data
         if e is not None:
             out = out.where(F.col("file_name") <= F.lit(f"{e.isoformat()}.csv"))
         out = out.where(_between(bar_file_date("file_name"), s, e))
+    out = spread(out)
     return _require_rows(out, "bar file") if check else out
 
 
@@ -117,5 +134,5 @@ def scan_feature_days(features: DataFrame, start=None, end=None, check: bool = T
     """
     s, e = parse_day(start, "start"), parse_day(end, "end")
     out = features.where(_between(F.col("trade_date"), s, e)) if (s or e) else features
-    out = to_arrays(out)
+    out = to_arrays(spread(out))
     return _require_rows(out, "feature row") if check else out
