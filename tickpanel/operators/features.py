@@ -71,6 +71,21 @@ def market_series(rolling: DataFrame, weights: DataFrame) -> DataFrame:
     renormalised. Values are fractions (before any basis-point scaling).
     """
     r = rolling.select(*KEY, F.col("ret_d")[F.size("ret_d") - 1].alias("ret_d_1"))
+    return _weighted_by_date(r, weights)
+
+
+def market_series_from_lagged(lagged: DataFrame, weights: DataFrame) -> DataFrame:
+    """The market series from the lagged targets and the weights alone.
+
+    Equal to ``market_series`` of the full lag table: its rows beyond the
+    lagged targets are instrument-days with a cutoff bar, which all have
+    bars and so already have a weight row. This skips the tick-level work
+    when only the series is wanted.
+    """
+    return _weighted_by_date(lagged.select(*KEY, F.col("prev_target").alias("ret_d_1")), weights)
+
+
+def _weighted_by_date(r: DataFrame, weights: DataFrame) -> DataFrame:
     j = r.join(weights, KEY, "full")
     return j.groupBy("trade_date").agg(
         F.sum(F.coalesce(F.col("sample_weight") * F.col("ret_d_1"), F.lit(0.0))).alias("market_return")

@@ -221,8 +221,8 @@ def sample_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _panel(spark, tables_dir)
-    rolling = pl.rolling_features(p, pl.clipped_target(p.forward))
-    return of.market_series(rolling, of.sample_weights(p.day))
+    lagged = os_.lagged_target(pl.clipped_target(p.forward))
+    return of.market_series_from_lagged(lagged, of.sample_weights(p.day))
 
 
 def market_index_return(spark: SparkSession, tables_dir: str) -> DataFrame:
