@@ -18,6 +18,7 @@ KEYS = {
     "vol_normalized_target": ["id", "trade_date"],
     "target_clip_bounds": [],
     "forward_target": ["id", "trade_date"],
+    "causal_clip_bounds": ["trade_date"],
     "lagged_target": ["id", "trade_date"],
     "daily_lags": ["id", "trade_date"],
     "tick_returns": ["id", "ts"],

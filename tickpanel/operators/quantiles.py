@@ -152,3 +152,97 @@ def clip(col: str | F.Column, lo: str | F.Column, hi: str | F.Column) -> F.Colum
     lo_c = F.col(lo) if isinstance(lo, str) else lo
     hi_c = F.col(hi) if isinstance(hi, str) else hi
     return F.when(x.isNotNull(), F.least(F.greatest(x, lo_c), hi_c))
+
+
+def _tail_grid(tail: float = 0.05, per_tail: int = 1000, middle: int = 50) -> list[float]:
+    """Probabilities for cut points: dense in both tails, sparse in between."""
+    lo = [tail * k / per_tail for k in range(1, per_tail + 1)]
+    mid = [tail + (1 - 2 * tail) * k / middle for k in range(1, middle)]
+    hi = [1 - tail + tail * k / per_tail for k in range(0, per_tail)]
+    return sorted(set(lo + mid + hi))
+
+
+def expanding_quantiles(
+    values: DataFrame,
+    date_col: str,
+    value_col: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+) -> DataFrame:
+    """For each date, exact interpolated quantiles of the values of strictly earlier dates.
+
+    One row per date of ``values`` with ``n_values`` (the count of earlier
+    non-null values) and one column per probability, null when there are
+    none. No value is paired with every later date:
+
+    1. the values are cut into bins at global approximate quantiles, fine in
+       the tails where winsorising bounds lie;
+    2. a per-(date, bin) count table, bounded by dates x bins, goes to the
+       driver, where exclusive prefix sums over dates and bins give each
+       date the bin holding each rank it needs and the count below that bin;
+    3. only the earlier values inside those bins are ranked exactly, with a
+       window per (date, bin).
+    """
+    from pyspark.ml.feature import Bucketizer
+    import numpy as np
+
+    spark = values.sparkSession
+    all_dates = values.select(F.col(date_col).alias("_d")).distinct()
+    v = values.select(F.col(date_col).alias("_d"), F.col(value_col).cast("double").alias(_V)) \
+        .where(F.col(_V).isNotNull()).cache()
+    # The calendar (one row per date) comes to the driver to lay out the prefix sums.
+    dates = sorted(r[0] for r in all_dates.collect())
+    out_schema = f"{date_col} date, n_values bigint, " + ", ".join(f"`{n}` double" for n in names)
+    if not dates:
+        return spark.createDataFrame([], out_schema)
+    finite = F.when(~F.isnan(_V) & (F.abs(F.col(_V)) != F.lit(math.inf)), F.col(_V))
+    row = v.agg(F.percentile_approx(finite, _tail_grid(), 100_000).alias("c")).first()
+    cuts = sorted({float(c) for c in (row["c"] or []) if c is not None}) or [0.0]
+    binner = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=_V, outputCol="_bin", handleInvalid="keep")
+    vb = binner.transform(v).withColumn("_bin", F.col("_bin").cast("int")).cache()
+    n_bins = len(cuts) + 2  # the last bin holds NaN
+
+    hist = vb.groupBy("_d", "_bin").count().toPandas()
+    index = {d: i for i, d in enumerate(dates)}
+    H = np.zeros((len(dates), n_bins), dtype=np.int64)
+    if len(hist):
+        H[hist["_d"].map(index).to_numpy(), hist["_bin"].to_numpy()] = hist["count"].to_numpy()
+    before = np.cumsum(H, axis=0) - H  # counts of strictly earlier dates, per bin
+    needed, frac = [], {}
+    for i, d in enumerate(dates):
+        c = np.cumsum(before[i])
+        n = int(c[-1])
+        if n == 0:
+            continue
+        for j, q in enumerate(probs):
+            pos = q * (n - 1)
+            r0 = int(math.floor(pos))
+            r1 = min(r0 + 1, n - 1)
+            frac[(d, j)] = (pos - r0, r0, r1)
+            for r in {r0, r1}:
+                b = int(np.searchsorted(c, r, side="right"))
+                needed.append((d, b, int(c[b] - before[i][b]), r))
+    n_before = {d: int(before[i].sum()) for i, d in enumerate(dates)}
+    base = spark.createDataFrame([(d, n_before[d]) for d in dates], f"{date_col} date, n_values bigint")
+    if not needed:
+        return base.select(date_col, "n_values", *[F.lit(None).cast("double").alias(n) for n in names])
+
+    need = spark.createDataFrame(needed, "_t date, _nb int, _below long, _rank long")
+    cells = broadcast_if_small(need.select("_t", "_nb", "_below").distinct())
+    cand = vb.join(cells, (F.col("_bin") == F.col("_nb")) & (F.col("_d") < F.col("_t")))
+    w = Window.partitionBy("_t", "_nb").orderBy(_V)
+    ranked = cand.select("_t", "_nb", _V, (F.col("_below") + F.row_number().over(w) - 1).alias("_rank"))
+    picked = ranked.join(broadcast_if_small(need.select("_t", "_rank").distinct()), ["_t", "_rank"], "left_semi")
+    got = {(r["_t"], int(r["_rank"])): float(r[_V]) for r in picked.collect()}
+    rows = []
+    for d in dates:
+        vals = []
+        for j in range(len(probs)):
+            if (d, j) not in frac:
+                vals.append(None)
+                continue
+            f, r0, r1 = frac[(d, j)]
+            v0, v1 = got[(d, r0)], got[(d, r1)]
+            vals.append(v0 + f * (v1 - v0))
+        rows.append((d, n_before[d], *vals))
+    return spark.createDataFrame(rows, out_schema)

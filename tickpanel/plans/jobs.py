@@ -145,24 +145,13 @@ def forward_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def causal_clip_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per date, exact 1%/99% quantiles of the normalised targets of strictly earlier dates.
+    """Per date, exact 1%/99% quantiles of the normalised targets of strictly earlier dates."""
+    from tickpanel.operators.quantiles import expanding_quantiles
 
-    Each value is paired with every later date through a broadcast of the
-    date list (one row per date), so each date's bounds are an ordinary
-    grouped quantile; the pairs stream through the aggregates and are
-    never stored.
-    """
     p = _panel(spark, tables_dir)
     vals = p.forward.select("trade_date", "norm_target")
-    dates = vals.select(F.col("trade_date").alias("for_date")).distinct()
-    b_dates = broadcast_if_small(dates)
-    pairs = vals.join(b_dates, F.col("trade_date") < F.col("for_date"), "inner")
-    q = exact_quantiles(pairs, "norm_target", [DEFAULT.clip_low, DEFAULT.clip_high], ["lo", "hi"], ["for_date"])
-    out = dates.join(q, "for_date", "left")
-    return out.select(
-        F.col("for_date").alias("trade_date"), "lo", "hi",
-        F.coalesce(F.col("n_values"), F.lit(0)).cast("long").alias("n_values"),
-    )
+    q = expanding_quantiles(vals, "trade_date", "norm_target", [DEFAULT.clip_low, DEFAULT.clip_high], ["lo", "hi"])
+    return q.select("trade_date", "lo", "hi", "n_values")
 
 
 def lagged_target(spark: SparkSession, tables_dir: str) -> DataFrame:

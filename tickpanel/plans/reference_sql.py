@@ -148,6 +148,11 @@ PARTIAL_FORWARD_RETURN_SQL = _with() + (
 VOL_NORMALIZED_TARGET_SQL = _with() + "SELECT id, trade_date, norm_target FROM fwd"
 TARGET_CLIP_BOUNDS_SQL = _with() + "SELECT lo, hi, n_values FROM bounds"
 FORWARD_TARGET_SQL = _with() + "SELECT id, trade_date, target FROM target"
+CAUSAL_CLIP_BOUNDS_SQL = _with() + """SELECT d.trade_date,
+  (SELECT quantile_cont(norm_target, 0.01) FROM fwd f WHERE f.trade_date < d.trade_date) AS lo,
+  (SELECT quantile_cont(norm_target, 0.99) FROM fwd f WHERE f.trade_date < d.trade_date) AS hi,
+  (SELECT count(norm_target) FROM fwd f WHERE f.trade_date < d.trade_date) AS n_values
+FROM (SELECT DISTINCT trade_date FROM fwd) d"""
 LAGGED_TARGET_SQL = _with() + "SELECT id, trade_date, prev_target FROM lagged"
 DAILY_LAGS_SQL = _with(_DAILY) + "SELECT * FROM dlags"
 TICK_RETURNS_SQL = _with() + "SELECT id, ts, tick_return FROM ticks"
@@ -327,6 +332,7 @@ BY_QUERY = {
     "vol_normalized_target": VOL_NORMALIZED_TARGET_SQL,
     "target_clip_bounds": TARGET_CLIP_BOUNDS_SQL,
     "forward_target": FORWARD_TARGET_SQL,
+    "causal_clip_bounds": CAUSAL_CLIP_BOUNDS_SQL,
     "lagged_target": LAGGED_TARGET_SQL,
     "daily_lags": DAILY_LAGS_SQL,
     "tick_returns": TICK_RETURNS_SQL,
