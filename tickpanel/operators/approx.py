@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickpanel.operators.joins import with_scalars
+
 # Relative rank error of percentile_approx is about 1/accuracy.
 ACCURACY = 10_000
 # Relative standard deviation of the HyperLogLog++ distinct counts.
@@ -58,7 +60,7 @@ def busiest_ids(bars: DataFrame, share: float = 1.0 / 150) -> DataFrame:
     counts = bars.groupBy("id").agg(F.count(F.lit(1)).alias("approx_rows"))
     total = bars.select(F.count(F.lit(1)).alias("_n"))
     return (
-        counts.crossJoin(F.broadcast(total))
+        with_scalars(counts, total)
         .where(F.col("approx_rows") > F.col("_n") * F.lit(share))
         .select("id", F.col("approx_rows").cast("long"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpanel.functions import is_missing
+from tickpanel.operators.joins import with_scalars
 
 
 def weighted_r2(
@@ -40,7 +41,7 @@ def weighted_r2(
                            [base[g].eqNullSafe(F.col(f"_g_{g}")) for g in groups], "left")
         joined = joined.drop(*[f"_g_{g}" for g in groups])
     else:
-        joined = base.crossJoin(F.broadcast(first.select("_ybar")))
+        joined = with_scalars(base, first.select("_ybar"))
     sums = joined.where("_ok").groupBy(*groups).agg(
         F.sum(F.col("_w") * (F.col("_y") - F.col("_p")) ** 2).alias("_ss_res"),
         F.sum(F.col("_w") * (F.col("_y") - F.col("_ybar")) ** 2).alias("_ss_tot"),
@@ -52,7 +53,7 @@ def weighted_r2(
             "left",
         ).drop(*[f"_g_{g}" for g in groups])
     else:
-        out = first.crossJoin(sums)
+        out = with_scalars(first, sums)
     r2 = (
         F.when((F.col("n_used") < 2) | F.col("_sw").isNull() | (F.col("_sw") == 0), F.lit(None).cast("double"))
         .when(F.col("_ss_tot") == 0, F.when(F.col("_ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))

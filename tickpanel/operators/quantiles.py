@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickpanel.operators.joins import broadcast_if_small
+from tickpanel.operators.joins import broadcast_if_small, with_scalars
 
 _V = "_qv"
 
@@ -78,7 +78,7 @@ def exact_quantiles(
         bounds = bounds.withColumn(f"_r1{j}", F.least(F.col(f"_r0{j}") + 1, F.col("n_values") - 1))
 
     def counted(b: DataFrame) -> DataFrame:
-        joined = v.join(broadcast_if_small(b), groups, "inner") if groups else v.crossJoin(F.broadcast(b))
+        joined = v.join(broadcast_if_small(b), groups, "inner") if groups else with_scalars(v, b)
         aggs = []
         for j in range(len(probs)):
             lo, hi = F.col(f"_lo{j}"), F.col(f"_hi{j}")
@@ -87,7 +87,7 @@ def exact_quantiles(
                 F.count_if((F.col(_V) >= lo) & (F.col(_V) <= hi)).alias(f"_in{j}"),
             ]
         c = joined.groupBy(*groups).agg(*aggs)
-        return b.join(c, groups, "inner") if groups else b.crossJoin(c)
+        return b.join(c, groups, "inner") if groups else with_scalars(b, c)
 
     checked = counted(bounds)
     ok = F.lit(True)
@@ -110,7 +110,7 @@ def exact_quantiles(
         b = checked.select(*groups, F.col(f"_lo{j}").alias("_lo"), F.col(f"_hi{j}").alias("_hi"),
                            F.col(f"_below{j}").alias("_below"), F.col(f"_r0{j}").alias("_r0"),
                            F.col(f"_r1{j}").alias("_r1"), F.lit(j).alias("_j"))
-        joined = v.join(broadcast_if_small(b), groups, "inner") if groups else v.crossJoin(F.broadcast(b))
+        joined = v.join(broadcast_if_small(b), groups, "inner") if groups else with_scalars(v, b)
         parts.append(joined.where((F.col(_V) >= F.col("_lo")) & (F.col(_V) <= F.col("_hi"))))
     cand = parts[0]
     for p in parts[1:]:
@@ -125,7 +125,7 @@ def exact_quantiles(
           for j in range(len(probs))],
     )
     base = checked.select(*groups, "n_values", *[f"_f{j}" for j in range(len(probs))])
-    out = base.join(stats, groups, "left") if groups else base.crossJoin(stats)
+    out = base.join(stats, groups, "left") if groups else with_scalars(base, stats)
     return out.select(
         *groups,
         "n_values",
@@ -140,10 +140,9 @@ def clip_bounds(values: DataFrame, value_col: str, low: float, high: float, max_
     """One row: exact ``lo`` and ``hi`` quantiles of a column, and the count of its non-null values."""
     q = exact_quantiles(values, value_col, [low, high], ["lo", "hi"], (), max_candidates)
     spark = values.sparkSession
-    one = spark.range(1).select()
-    return one.join(q, how="left").select(
-        "lo", "hi", F.coalesce(F.col("n_values"), F.lit(0)).cast("long").alias("n_values")
-    )
+    rows = q.select("lo", "hi", "n_values").collect()
+    lo, hi, n = (rows[0]["lo"], rows[0]["hi"], rows[0]["n_values"]) if rows else (None, None, 0)
+    return spark.createDataFrame([(lo, hi, int(n or 0))], "lo double, hi double, n_values bigint")
 
 
 def clip(col: str | F.Column, lo: str | F.Column, hi: str | F.Column) -> F.Column:

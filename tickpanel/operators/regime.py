@@ -68,9 +68,19 @@ def viterbi(x: np.ndarray, start, trans, mean, var) -> tuple[np.ndarray, np.ndar
 
 
 def _series_with_models(series: DataFrame, models: DataFrame) -> DataFrame:
-    return series.select("trade_date", F.col("market_return").cast("double").alias("m")).crossJoin(
-        broadcast_if_small(models.select(*MODEL_COLS))
+    """The day-grain series once per model, each row carrying its model's parameters.
+
+    The model ids (parameters, a handful of rows) are listed on the driver;
+    each series row is repeated once per id and meets its model in an equi-join.
+    """
+    ids = [int(r[0]) for r in models.select("model_id").distinct().collect()]
+    per_model = series.select(
+        "trade_date",
+        F.col("market_return").cast("double").alias("m"),
+        F.explode(F.array(*[F.lit(i).cast("long") for i in ids]) if ids else F.array().cast("array<bigint>"))
+        .alias("model_id"),
     )
+    return per_model.join(broadcast_if_small(models.select(*MODEL_COLS)), "model_id")
 
 
 def regime_decode(series: DataFrame, models: DataFrame, causal: bool = False) -> DataFrame:

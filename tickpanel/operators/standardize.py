@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpanel.functions import finite, safe_div
-from tickpanel.operators.joins import broadcast_if_small
+from tickpanel.operators.joins import broadcast_if_small, with_scalars
 
 
 def fit_stats(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -87,8 +87,7 @@ def apply_stats(
     out = out or {c: c for c in cols}
     stats = per_id.withColumn("_seen", F.lit(True))
     j = rows.join(stats, groups + ["id"], "left")
-    fb = broadcast_if_small(fallback)
-    j = j.join(fb, groups, "left") if groups else j.crossJoin(fb)
+    j = j.join(broadcast_if_small(fallback), groups, "left") if groups else with_scalars(j, fallback)
     seen = F.coalesce(F.col("_seen"), F.lit(False))
     new = {
         out[c]: _z(finite(c), seen, F.col(f"_m_{c}"), F.col(f"_s_{c}"), F.col(f"_fm_{c}"), F.col(f"_fs_{c}"))

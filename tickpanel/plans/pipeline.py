@@ -31,7 +31,7 @@ from tickpanel.operators import bars as ob
 from tickpanel.operators import features as of
 from tickpanel.operators import regime as orr
 from tickpanel.operators import sessions as os_
-from tickpanel.operators.joins import broadcast_if_small
+from tickpanel.operators.joins import broadcast_if_small, with_scalars
 from tickpanel.operators.metrics import weighted_r2
 from tickpanel.operators.quantiles import clip, clip_bounds
 from tickpanel.operators.trees import score_rows
@@ -64,8 +64,7 @@ def clipped_target(forward: DataFrame, cfg: PanelConfig = DEFAULT, bounds: DataF
     """(id, trade_date, target): the normalised target winsorised at exact quantiles (or given bounds)."""
     if bounds is None:
         bounds = clip_bounds(forward, "norm_target", cfg.clip_low, cfg.clip_high)
-    b = F.broadcast(bounds.select("lo", "hi"))
-    return forward.crossJoin(b).select(*KEY, clip("norm_target", "lo", "hi").alias("target"))
+    return with_scalars(forward, bounds.select("lo", "hi")).select(*KEY, clip("norm_target", "lo", "hi").alias("target"))
 
 
 def rolling_features(panel: DayPanel, target: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
