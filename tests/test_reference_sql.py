@@ -41,6 +41,8 @@ KEYS = {
     "weight_sum_by_date": ["trade_date"],
     "standardize_fit": ["id", "is_fallback"],
     "standardize_panel": ["id", "trade_date"],
+    "walk_forward_standardize": ["id", "trade_date"],
+    "standardize_features": ["id", "trade_date"],
     "score_trees": ["id", "trade_date"],
     "weighted_r2": [],
     "r2_by_date": ["trade_date"],

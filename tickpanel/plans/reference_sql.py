@@ -256,6 +256,44 @@ SELECT v.id, v.trade_date, v.x AS value,
             ELSE (v.x - fb.fm) / NULLIF(fb.fs, 0) END AS z
 FROM v LEFT JOIN per USING (id) CROSS JOIN fb"""
 
+WALK_FORWARD_STANDARDIZE_SQL = """
+WITH v AS (SELECT id, trade_date, CASE WHEN isfinite(target) THEN target END AS x FROM feature_rows),
+dates AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS di FROM (SELECT DISTINCT trade_date FROM v)),
+vd AS (SELECT v.*, dates.di FROM v JOIN dates USING (trade_date)),
+fit AS (SELECT t.trade_date AS fit_for, s.id, avg(s.x) AS mean, stddev_samp(s.x) AS std
+        FROM dates t JOIN vd s ON s.di >= t.di - 20 AND s.di < t.di GROUP BY t.trade_date, s.id),
+fb AS (SELECT fit_for, avg(mean) AS fm, avg(std) AS fs FROM fit GROUP BY fit_for)
+SELECT v.id, v.trade_date, v.x AS value,
+       CASE WHEN f.id IS NOT NULL AND f.std IS NOT NULL THEN (v.x - f.mean) / NULLIF(f.std, 0)
+            WHEN f.id IS NOT NULL THEN v.x
+            ELSE (v.x - fb.fm) / NULLIF(fb.fs, 0) END AS z
+FROM v LEFT JOIN fit f ON f.fit_for = v.trade_date AND f.id = v.id
+LEFT JOIN fb ON fb.fit_for = v.trade_date"""
+
+
+def _standardize_features_sql() -> str:
+    cols = ret_d_cols(20) + ret_t_cols(26) + vol_t_cols(26)
+    clean = ", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" for c in cols)
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in cols)
+
+    def z(c: str) -> str:
+        return f"CASE WHEN s_{c} IS NOT NULL THEN ({c} - m_{c}) / NULLIF(s_{c}, 0) ELSE {c} END"
+
+    def arr(names: list[str]) -> str:
+        return "[" + ", ".join(z(c) for c in names) + "]"
+
+    return f"""
+WITH v AS (SELECT id, trade_date, {clean}, regime, sample_weight, target FROM feature_rows),
+per AS (SELECT id, {stats} FROM v GROUP BY id)
+SELECT id, trade_date, {arr(ret_d_cols(20))} AS ret_d, {arr(ret_t_cols(26))} AS ret_t,
+       {arr(vol_t_cols(26))} AS vol_t,
+       CASE WHEN NOT isnan(regime) THEN CAST(regime AS INTEGER) END AS regime, sample_weight, target
+FROM v JOIN per USING (id)"""
+
+
+# Every id is seen by a fit over all rows, so only the first two cases occur.
+STANDARDIZE_FEATURES_SQL = _standardize_features_sql()
+
 _SCORES = """
 fr AS (SELECT * FROM feature_rows),
 fv AS (SELECT * FROM fr UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (id, trade_date))))),
@@ -355,6 +393,8 @@ BY_QUERY = {
     "weight_sum_by_date": WEIGHT_SUM_BY_DATE_SQL,
     "standardize_fit": STANDARDIZE_FIT_SQL,
     "standardize_panel": STANDARDIZE_PANEL_SQL,
+    "walk_forward_standardize": WALK_FORWARD_STANDARDIZE_SQL,
+    "standardize_features": STANDARDIZE_FEATURES_SQL,
     "score_trees": SCORE_TREES_SQL,
     "weighted_r2": WEIGHTED_R2_SQL,
     "r2_by_date": R2_BY_DATE_SQL,
