@@ -42,6 +42,7 @@ KEYS = {
     "standardize_fit": ["id", "is_fallback"],
     "standardize_panel": ["id", "trade_date"],
     "walk_forward_standardize": ["id", "trade_date"],
+    "feature_null_profile": ["trade_date", "column_name"],
     "standardize_features": ["id", "trade_date"],
     "score_trees": ["id", "trade_date"],
     "weighted_r2": [],

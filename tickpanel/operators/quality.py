@@ -146,7 +146,7 @@ def feature_null_profile(features: DataFrame, daily: int = 20, intraday: int = 2
     cols = lag_cols(daily, intraday) + ["regime", "sample_weight", "target"]
     wide = features.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        *[F.count_if(is_missing(F.col(c).cast("double"))).alias(c) for c in cols],
+        *[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c) for c in cols],
     )
     long = wide.unpivot(["trade_date", "n_rows"], cols, "column_name", "n_missing")
     return long.select("trade_date", "column_name", "n_rows", F.col("n_missing").cast("long"))

@@ -256,6 +256,11 @@ SELECT v.id, v.trade_date, v.x AS value,
             ELSE (v.x - fb.fm) / NULLIF(fb.fs, 0) END AS z
 FROM v LEFT JOIN per USING (id) CROSS JOIN fb"""
 
+FEATURE_NULL_PROFILE_SQL = """
+WITH f AS (SELECT * EXCLUDE (id) FROM feature_rows),
+long AS (SELECT * FROM f UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (trade_date)))))
+SELECT trade_date, column_name, count(*) AS n_rows, count(*) FILTER (WHERE v IS NULL OR isnan(v)) AS n_missing
+FROM long GROUP BY trade_date, column_name"""
 WALK_FORWARD_STANDARDIZE_SQL = """
 WITH v AS (SELECT id, trade_date, CASE WHEN isfinite(target) THEN target END AS x FROM feature_rows),
 dates AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS di FROM (SELECT DISTINCT trade_date FROM v)),
@@ -394,6 +399,7 @@ BY_QUERY = {
     "standardize_fit": STANDARDIZE_FIT_SQL,
     "standardize_panel": STANDARDIZE_PANEL_SQL,
     "walk_forward_standardize": WALK_FORWARD_STANDARDIZE_SQL,
+    "feature_null_profile": FEATURE_NULL_PROFILE_SQL,
     "standardize_features": STANDARDIZE_FEATURES_SQL,
     "score_trees": SCORE_TREES_SQL,
     "weighted_r2": WEIGHTED_R2_SQL,
