@@ -83,3 +83,19 @@ def assert_same(spark_df, ref: pd.DataFrame, key: list[str], cols: list[str] | N
             if not _same(g[k][c], r[k][c]):
                 bad.append((k, c, g[k][c], r[k][c]))
     assert not bad, f"{len(bad)} values differ, e.g. {bad[:3]}"
+
+
+def assert_same_rows(spark_df, ref: pd.DataFrame) -> None:
+    """Equal as multisets of rows (for results without a key, where rows may repeat)."""
+    from collections import Counter
+
+    got = spark_df.toPandas()
+    cols = list(got.columns)
+    assert list(ref.columns) == cols, f"columns {cols} != {list(ref.columns)}"
+
+    def bag(df):
+        return Counter(tuple(_key(v) if not isinstance(_norm(v), tuple) else str(_norm(v)) for v in row)
+                       for row in df[cols].itertuples(index=False))
+
+    g, r = bag(got), bag(ref)
+    assert g == r, f"{sum((g - r).values())} rows only in the job, {sum((r - g).values())} only in SQL"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, assert_same_rows, duck
 from tickpanel.plans import jobs
 from tickpanel.plans.reference_sql import BY_QUERY
 
@@ -66,3 +66,12 @@ def test_matches_reference(spark, name, folder):
     got = JOB[name](spark, d)
     ref = duck(d, BY_QUERY[name])
     assert_same(got, ref, KEYS[name])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["validate_bars", "validate_daily_risk"])
+def test_quarantine_matches_reference(spark, name, folder):
+    from tests.conftest import data_dir
+
+    d = data_dir(folder)
+    assert_same_rows(getattr(jobs, name)(spark, d), duck(d, BY_QUERY[name]))

@@ -256,6 +256,36 @@ SELECT v.id, v.trade_date, v.x AS value,
             ELSE (v.x - fb.fm) / NULLIF(fb.fs, 0) END AS z
 FROM v LEFT JOIN per USING (id) CROSS JOIN fb"""
 
+VALIDATE_BARS_SQL = r"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY trade_date, bar_time, id, cum_return_resid, cum_volume, file_name) AS k
+           FROM bars),
+c AS (SELECT *, list_sort(list_filter([
+        CASE WHEN NOT coalesce(regexp_full_match(bar_time, '([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(\.[0-9]{1,6})?'), false)
+             THEN 'bad_time' END,
+        CASE WHEN NOT coalesce(regexp_full_match(file_name, '[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv'), false)
+                  OR try_strptime(file_name, '%Y-%m-%d.csv') IS NULL THEN 'bad_file' END,
+        CASE WHEN (cum_return_resid IS NOT NULL AND NOT isfinite(cum_return_resid))
+                  OR (cum_volume IS NOT NULL AND NOT isfinite(cum_volume)) THEN 'not_finite' END,
+        CASE WHEN k > 1 THEN 'repeat' END], lambda x: x IS NOT NULL)) AS reasons
+      FROM r)
+SELECT trade_date, bar_time, id, cum_return_resid, cum_volume, file_name, reasons FROM c WHERE len(reasons) > 0"""
+VALIDATE_DAILY_RISK_SQL = r"""
+WITH d AS (SELECT *, CASE WHEN regexp_full_match(file_name, '.{4}[0-9]{8}\.csv')
+                          THEN try_strptime(substr(file_name, 5, 8), '%Y%m%d') END AS fd FROM daily_risk),
+latest AS (SELECT trade_date, id, max(fd) AS lf FROM d GROUP BY trade_date, id),
+r AS (SELECT d.*, latest.lf, row_number() OVER (PARTITION BY d.trade_date, d.id, est_vol, mdv_63, sector, file_name) AS k
+      FROM d JOIN latest ON d.trade_date = latest.trade_date AND d.id = latest.id),
+c AS (SELECT *, list_sort(list_filter([
+        CASE WHEN fd IS NULL THEN 'bad_file' END,
+        CASE WHEN (est_vol IS NOT NULL AND NOT isfinite(est_vol)) OR (mdv_63 IS NOT NULL AND NOT isfinite(mdv_63))
+             THEN 'not_finite' END,
+        CASE WHEN est_vol = 0 THEN 'zero_vol' END,
+        CASE WHEN mdv_63 < 0 THEN 'negative_mdv' END,
+        CASE WHEN regexp_matches(id, '^\s|\s$') THEN 'id_space' END,
+        CASE WHEN fd < lf THEN 'revised' END,
+        CASE WHEN k > 1 THEN 'repeat' END], lambda x: x IS NOT NULL)) AS reasons
+      FROM r)
+SELECT trade_date, id, est_vol, mdv_63, sector, file_name, reasons FROM c WHERE len(reasons) > 0"""
 FEATURE_NULL_PROFILE_SQL = """
 WITH f AS (SELECT * EXCLUDE (id) FROM feature_rows),
 long AS (SELECT * FROM f UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (trade_date)))))
@@ -400,6 +430,8 @@ BY_QUERY = {
     "standardize_panel": STANDARDIZE_PANEL_SQL,
     "walk_forward_standardize": WALK_FORWARD_STANDARDIZE_SQL,
     "feature_null_profile": FEATURE_NULL_PROFILE_SQL,
+    "validate_bars": VALIDATE_BARS_SQL,
+    "validate_daily_risk": VALIDATE_DAILY_RISK_SQL,
     "standardize_features": STANDARDIZE_FEATURES_SQL,
     "score_trees": SCORE_TREES_SQL,
     "weighted_r2": WEIGHTED_R2_SQL,
