@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.conftest import data_dir
-from tickpanel.plans import jobs, modes, pipeline as pl
+from tickpanel.plans import feature_build as pl
+from tickpanel.plans import jobs, modes
 from tickpanel.plans.resume import resume_build
 from tickpanel.sources import sinks
 from tickpanel.sources import tables as st

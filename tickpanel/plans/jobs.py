@@ -24,7 +24,7 @@ from tickpanel.operators.joins import broadcast_if_small
 from tickpanel.operators.metrics import weighted_r2
 from tickpanel.operators.quantiles import clip_bounds, exact_quantiles
 from tickpanel.operators.trees import score_rows
-from tickpanel.plans import pipeline as pl
+from tickpanel.plans import feature_build as pl
 from tickpanel.sources import tables as st
 from tickpanel.sources.workspace import cut_lineage
 

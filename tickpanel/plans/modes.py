@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpanel.config import DEFAULT, PanelConfig
-from tickpanel.plans import pipeline as pl
+from tickpanel.plans import feature_build as pl
 from tickpanel.sources import sinks
 from tickpanel.sources import tables as st
 from tickpanel.sources.workspace import cut_lineage

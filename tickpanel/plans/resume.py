@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tickpanel.config import DEFAULT, PanelConfig
 from tickpanel.operators import features as of
 from tickpanel.operators import sessions as os_
-from tickpanel.plans import pipeline as pl
+from tickpanel.plans import feature_build as pl
 from tickpanel.sources import sinks
 from tickpanel.sources import tables as st
 
