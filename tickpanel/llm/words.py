@@ -52,11 +52,19 @@ class _Powers:
 _powers = _Powers()
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def run_hashes(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run ``values[begin:end]`` that doesn't depend on where the run stands."""
+    up, down = _powers.upto(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:-1], out=total[1:])
+    return mixed((total[ends] - total[begins]) * down[begins])
+
+
+def word_hashes(texts: pa.Array, stem: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, hashes, bounds)`` for consecutive slices of a string column.
 
     Row ``first + i`` has the word hashes ``hashes[bounds[i]:bounds[i + 1]]``, in
-    text order, with A-Z read as a-z. A null text has no words. A slice holds whole texts,
+    text order, with A-Z read as a-z. With ``stem``, only a word's first ``stem`` bytes count. A null text has no words. A slice holds whole texts,
     so one text longer than ``SLICE_BYTES`` makes a slice of its own.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -79,10 +87,10 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         ends &= ~inside[1:]
         ends[inner - 1] = inside[inner - 1]
         begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        up, down = _powers.upto(len(part) + 1)
-        total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_byte_value[part] * up[:-1], out=total[1:])
-        yield first, mixed((total[ends] - total[begins]) * down[begins]), np.searchsorted(begins, edge)
+        bounds = np.searchsorted(begins, edge)
+        if stem:
+            ends = np.minimum(ends, begins + stem)
+        yield first, run_hashes(_byte_value[part], begins, ends), bounds
         first = last
 
 
