@@ -16,13 +16,15 @@ import tempfile
 import unicodedata
 import uuid
 from collections.abc import Iterator
-from functools import cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tickpanel.llm.words import mixed, run_hashes
@@ -33,7 +35,6 @@ SLICE_CHARS = 1 << 20
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
-@cache
 def _kinds() -> np.ndarray:
     """The kind of every code point."""
     kind = {"L": LETTER, "N": NUMBER, "Z": SPACE}
@@ -42,7 +43,7 @@ def _kinds() -> np.ndarray:
     return table
 
 
-def _pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pieces(texts: list[str], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where pieces begin and end in the joined texts, and each piece's hash.
 
     A run of letters, numbers or other characters takes a space before it along. Of several white space characters
@@ -52,7 +53,7 @@ def _pieces(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     edges = np.cumsum([0, *map(len, texts)])
     edge = np.zeros(len(chars) + 1, bool)
     edge[edges] = True
-    kind = _kinds()[chars]
+    kind = kinds[chars]
     begins = edge[:-1].copy()
     begins[1:] |= kind[1:] != kind[:-1]
     starts = np.flatnonzero(begins)
@@ -151,26 +152,40 @@ class Lexicon:
         return np.where((state >= 0) & (self.final[state] > 0) & (len(self.keys) > 0), number, -1)
 
 
+def read_vocabulary(tokenizer_file: str) -> dict[str, Any]:
+    """What a codec needs of a byte-level tokenizer file, in types that any worker can load."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        spec = file.read()
+    described = json.loads(spec)
+    if described["pre_tokenizer"]["type"] != "ByteLevel" or described["pre_tokenizer"]["add_prefix_space"] or described["normalizer"]:
+        raise ValueError("only byte-level vocabularies without normalizer and prefix space are supported")
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
+    letters = _byte_letters()
+    back = {letter: b for b, letter in enumerate(letters)}
+    tokens = described["model"]["vocab"] | special
+    strings = [b""] * (max(tokens.values()) + 1)
+    for token, i in tokens.items():
+        strings[i] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
+    return {
+        "merges": Tokenizer.from_str(spec),
+        "special": special,
+        "letters": {b: letter for b, letter in enumerate(letters)},
+        "lengths": np.fromiter(map(len, strings), np.int64, len(strings)),
+        "bytes": np.frombuffer(b"".join(strings), np.uint8),
+        "kinds": _kinds(),
+    }
+
+
 class Codec:
-    """Encodes texts and decodes ids with the vocabulary in ``spec``, a tokenizer file's text."""
-
-    def __init__(self, spec: str, lexicon: Lexicon) -> None:
-        described = json.loads(spec)
-        if described["pre_tokenizer"]["type"] != "ByteLevel" or described["pre_tokenizer"]["add_prefix_space"] or described["normalizer"]:
-            raise ValueError("only byte-level vocabularies without normalizer and prefix space are supported")
-        self.lexicon, self.merges = lexicon, Tokenizer.from_str(spec).model
-        self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        letters = _byte_letters()
-        self.letters = str.maketrans({chr(b): letter for b, letter in enumerate(letters)})
-        back = {letter: b for b, letter in enumerate(letters)}
-        vocabulary = described["model"]["vocab"] | self.special
-        strings = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            strings[i] = bytes(back[c] for c in token) if all(c in back for c in token) else token.encode()
-        self.lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+    """Encodes texts and decodes ids with a vocabulary from ``read_vocabulary``."""
+
+    def __init__(self, vocabulary: dict[str, Any], lexicon: Lexicon) -> None:
+        self.lexicon, self.merges, self.letters = lexicon, vocabulary["merges"].model, vocabulary["letters"]
+        self.special, self.kinds = vocabulary["special"], vocabulary["kinds"]
+        longest_first = sorted(self.special, key=len, reverse=True)
+        self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
+        self.lengths, self.bytes = vocabulary["lengths"], vocabulary["bytes"]
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.bytes = np.frombuffer(b"".join(strings), np.uint8)
 
     def merged(self, piece: bytes) -> list[int]:
         """The ids that the vocabulary's merges give."""
@@ -187,7 +202,7 @@ class Codec:
         """The distinct pieces of ``texts``, the number of each piece in order, and each text's piece bounds."""
         parts, counts = self.parted(texts)
         whole = "".join(parts)
-        begins, ends, hashes = _pieces(parts)
+        begins, ends, hashes = _pieces(parts, self.kinds)
         edges = np.cumsum([0, *map(len, parts)])
         special = [k for k, part in enumerate(parts) if part in self.special]
         if special:  # such a part is one piece
@@ -251,29 +266,26 @@ def _slices(texts: list[str | None]) -> Iterator[list[str]]:
         yield part
 
 
-def build_codec(docs: DataFrame, tokenizer_file: str) -> tuple[str, str]:
-    """Count the pieces of all texts and compile the frequent ones. Returns the vocabulary and the lexicon's file name."""
+def build_lexicon(docs: DataFrame, vocabulary: Broadcast) -> str:
+    """Count the pieces of all texts, compile the frequent ones and send the file to all executors; returns its name."""
     spark = docs.sparkSession
-    with open(tokenizer_file, encoding="utf-8") as file:
-        spec = file.read()
-    codec = Codec(spec, Lexicon.compile({}))
-    shared = spark.sparkContext.broadcast(spec)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Codec(shared.value, Lexicon.compile({}))
+        codec = Codec(vocabulary.value, Lexicon.compile({}))
         for batch in batches:
             for texts in _slices(batch.column("text").to_pylist()):
-                pieces, number, _ = own.distinct(texts)
+                pieces, number, _ = codec.distinct(texts)
                 yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(np.bincount(number, minlength=len(pieces)))], ["piece", "n"])
 
     pieces = docs.select("text").mapInArrow(counted, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    frequent = [row.piece for row in pieces.orderBy(F.desc("n"), "piece").limit(LEXICON_PIECES).select("piece").collect()]
+    frequent = pieces.orderBy(F.desc("n"), "piece").limit(LEXICON_PIECES).select("piece").toPandas()["piece"]
+    codec = Codec(vocabulary.value, Lexicon.compile({}))
     lexicon = Lexicon.compile({p.encode(): codec.merged(p.encode()) for p in frequent if p and p not in codec.special})
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
     lexicon.save(path)
-    spark.sparkContext.addFile(path)  # every executor gets a copy, late ones too
-    return spec, name
+    spark.sparkContext.addFile(path)
+    return name
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -282,11 +294,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Special tokens written out in a text get their ids; none are added. Null and empty texts have no ids. A column
     of ``docs`` that is called ``ids`` is replaced.
     """
-    spec, name = build_codec(docs, tokenizer_file)
-    shared = docs.sparkSession.sparkContext.broadcast(spec)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    name = build_lexicon(docs, vocabulary)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value, Lexicon.load(SparkFiles.get(name)))
+        codec = Codec(vocabulary.value, Lexicon.load(SparkFiles.get(name)))
         for batch in batches:
             done = 0
             for texts in _slices(batch.column("text").to_pylist()):
@@ -296,16 +308,15 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(bounds.astype(np.int32), ids)], [*rows.schema.names, "ids"])
 
     docs = docs.drop("ids")
-    return docs.mapInArrow(encoded, docs.schema.add("ids", "array<int>"))
+    return docs.mapInArrow(encoded, StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Turn the column ``ids`` back into ``decoded``, special tokens included; broken UTF-8 becomes U+FFFD."""
-    with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value, Lexicon.compile({}))
+        codec = Codec(vocabulary.value, Lexicon.compile({}))
         for batch in batches:
             column = batch.column("ids")
             ids, bounds = column.values.to_numpy(), column.offsets.to_numpy()
@@ -313,7 +324,7 @@ def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     docs = docs.drop("decoded")
-    return docs.mapInArrow(decoded, docs.schema.add("decoded", "string"))
+    return docs.mapInArrow(decoded, StructType([*docs.schema, StructField("decoded", StringType())]))
 
 
 def bpe_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -92,12 +92,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     clean, toxic = counts[4:, 0].tolist()
     model = ToxicityModel(counts[:4], (toxic + 0.5) / (toxic + clean + 10), np.zeros(3))
 
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast((model.counts, model.share, model.fit))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ToxicityModel(*shared.value)
         for batch in batches:
             label = batch.column("toxic").to_numpy()
-            found = shared.value.features(batch.column("text"), label)
+            found = own.features(batch.column("text"), label)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (label, *found.T[1:])], ["toxic", "evidence", "length"])
 
     rows = trained.mapInArrow(features, "toxic double, evidence double, length double").toPandas()
@@ -143,16 +144,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     ``passages`` lists the climbs that a clean text of the same length would show less than once in a hundred:
     first word, last word (from 0) and score. Null, empty and blank texts have none and score low.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.counts, model.share, model.fit))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ToxicityModel(*shared.value)
         for batch in batches:
             found, spans = [], []
-            for n, first, last, peaks in shared.value.passages(batch.column("text")):
+            for n, first, last, peaks in own.passages(batch.column("text")):
                 found.append((1.0, np.log(1.0 + np.exp(peaks).sum()), np.log1p(n)))
                 rare = peaks >= np.log(100.0 * (n + 1))
                 spans.append([{"first": int(a), "last": int(b), "score": float(s)} for a, b, s in zip(first[rare], last[rare], peaks[rare], strict=True)])
-            score = 1 / (1 + np.exp(-np.clip(np.array(found).reshape(-1, 3) @ shared.value.fit, -30, 30)))
+            score = 1 / (1 + np.exp(-np.clip(np.array(found).reshape(-1, 3) @ own.fit, -30, 30)))
             kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("score", pa.float64())]))
             arrays = [batch.column("doc_id"), pa.array(score), pa.array((score >= 0.5).astype(np.int32)), pa.array(spans, kind)]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "score", "predicted", "passages"])
