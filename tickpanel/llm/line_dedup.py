@@ -76,9 +76,10 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches
     shared = runs.merged().where(F.col("n_docs") >= min_docs).drop("n_docs")
     dropped = lines.join(shared, KEY).where("doc_id < last_doc").groupBy("doc_id").agg(F.collect_list(F.struct(KEY)).alias("dropped"))
 
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), lines_of(F.col("text")).alias("all"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"))
     gone = lambda x: (F.length(x) >= min_chars) & F.array_contains("dropped", _key(_stripped(x)))
-    rows = rows.join(dropped, "doc_id", "left").withColumn(
+    rows = rows.join(dropped, "doc_id", "left").withColumn("all", lines_of(F.col("row.text")))
+    rows = rows.withColumn(
         "left", F.when(F.col("dropped").isNull(), F.col("all")).otherwise(F.filter("all", lambda x: ~gone(x)))
     )
     return rows.select(

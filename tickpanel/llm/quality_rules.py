@@ -21,11 +21,11 @@ HOST_LIMIT = 0.8
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
+def apply_quality_rules(docs: DataFrame, host: str = "source", keep: list[str] | None = None) -> DataFrame:
     """Judge every document by its own text and by its host.
 
     ``docs`` needs ``text`` and the column named by ``host``. Returns one row per input row with
-    the input's columns in the struct ``row`` and beside it ``n_words``, ``word_chars``
+    the input's columns (or those that ``keep`` names) in the struct ``row`` and beside it ``n_words``, ``word_chars``
     (code points in words), ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
     line), ``n_repeat_words`` (words in five-word windows that occur twice or more),
     ``base_failed`` (under 10 words, or over a fifth of them repeated) and ``kept``.
@@ -34,7 +34,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "quality-rules")
-    judged = _statistics(docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), F.col("text").alias("text")))
+    judged = _statistics(docs.select(F.struct(keep or docs.columns).alias("row"), F.col(host).alias("host"), F.col("text").alias("text")))
     n = F.col("n_words")
     judged = judged.withColumn("base_failed", (n < 10) | (100 * F.col("n_repeat_words") > 20 * n))
     # Looser signs of boilerplate and junk: they count against a host, never against one document.
@@ -121,5 +121,5 @@ def _rejected_hosts(judged: DataFrame) -> DataFrame:
 def quality_rules_query(spark: SparkSession, tables: str) -> DataFrame:
     """Word statistics, rule failures and verdicts of all documents."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")
-    judged = apply_quality_rules(docs)
+    judged = apply_quality_rules(docs, keep=["doc_id"])
     return judged.select("row.doc_id", *STATISTICS, "base_failed", "kept")

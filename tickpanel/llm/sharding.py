@@ -18,18 +18,18 @@ SHARD_BYTES = 64 << 20
 SPARE_BITS, MORE_BITS, MOST_BITS = 4, 4, 62
 
 
-def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keep: list[str] | None = None) -> DataFrame:
     """Name a shard for every document so that no shard holds more than ``limit`` bytes of text.
 
-    ``docs`` needs ``doc_id`` and ``text``. Returns one row per input row: the input's columns in the struct
-    ``row``, ``n_bytes`` (UTF-8 bytes of the text; null: 0), ``shard`` (its hash prefix in bits; empty while all
+    ``docs`` needs ``doc_id`` and ``text``. Returns one row per input row: the input's columns (or those that
+    ``keep`` names) in the struct ``row``, ``n_bytes`` (UTF-8 bytes of the text; null: 0), ``shard`` (its hash prefix in bits; empty while all
     fits in one), ``shard_bytes`` and ``shard_docs``.
 
     A document longer than the limit gets a shard of its own. Rows equal in id and text have equal hashes and stay
     together, whatever their size. The result depends on the rows only, not on their order or partitions.
     """
     hashed = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(keep or docs.columns).alias("row"),
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - MOST_BITS).alias("hash"),
     )
@@ -71,4 +71,4 @@ def _directory(cells: DataFrame, bits: int, limit: int) -> DataFrame:
 def sharding_query(spark: SparkSession, tables: str) -> DataFrame:
     """The shard of every document, with the shard's size."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    return assign_shards(docs).select("row.doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs")
+    return assign_shards(docs, keep=["doc_id"]).select("row.doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs")
