@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickpanel.llm.text import word_count
+from tickpanel.operators.joins import broadcast_if_small
 from tickpanel.sources.workspace import cut_lineage
 
 SLICE_ROWS = 20_000
@@ -59,6 +60,8 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, budget: float = 1.5, repea
         .alias("q").join(targets.alias("t"), F.expr("q.source <=> t.source"))
         .select("q.source", "slice", "before", "source_size", "target")
     )
+    # Few enough rows to broadcast up to some billions of documents; a shuffle join would move the texts once more.
+    queues = broadcast_if_small(queues)
     timed = lambda df: _timed(dealt(df), queues)
     last = _cut(timed(narrow), slices, budget, repeats)
     copies = sum((F.when(_finish(k) <= last, 1).otherwise(0) for k in range(repeats)), F.lit(0))
