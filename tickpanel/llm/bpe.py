@@ -31,7 +31,7 @@ from tickpanel.llm.words import mixed, run_hashes
 
 #: Pieces compiled into the automaton, the most frequent first; all others are merged on the spot.
 LEXICON_PIECES = 65_536
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 18
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
@@ -253,15 +253,16 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-def _slices(texts: list[str | None]) -> Iterator[list[str]]:
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
     """Whole texts, about SLICE_CHARS characters at a time; null reads as empty."""
     part, size = [], 0
-    for text in texts:
-        part.append(text or "")
-        size += len(part[-1])
-        if size >= SLICE_CHARS:
-            yield part
-            part, size = [], 0
+    for lo in range(0, len(texts), 64):
+        for text in texts.slice(lo, 64).to_pylist():
+            part.append(text or "")
+            size += len(part[-1])
+            if size >= SLICE_CHARS:
+                yield part
+                part, size = [], 0
     if part:
         yield part
 
@@ -273,7 +274,7 @@ def build_lexicon(docs: DataFrame, vocabulary: Broadcast) -> str:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(vocabulary.value, Lexicon.compile({}))
         for batch in batches:
-            for texts in _slices(batch.column("text").to_pylist()):
+            for texts in _slices(batch.column("text")):
                 pieces, number, _ = codec.distinct(texts)
                 yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.string()), pa.array(np.bincount(number, minlength=len(pieces)))], ["piece", "n"])
 
@@ -301,7 +302,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         codec = Codec(vocabulary.value, Lexicon.load(SparkFiles.get(name)))
         for batch in batches:
             done = 0
-            for texts in _slices(batch.column("text").to_pylist()):
+            for texts in _slices(batch.column("text")):
                 ids, bounds = codec.encode(texts)
                 rows = batch.slice(done, len(texts))
                 done += len(texts)
