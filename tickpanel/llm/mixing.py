@@ -33,19 +33,21 @@ def cyclic_weights(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> Dat
     return docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, weights)), place % len(weights)).alias("weight"))
 
 
-def plan_mixture(docs: DataFrame, weights: DataFrame, budget: float = 1.5, repeats: int = 2, seed: int = 17) -> DataFrame:
+def plan_mixture(
+    docs: DataFrame, weights: DataFrame, budget: float = 1.5, repeats: int = 2, seed: int = 17, keep: list[str] | None = None
+) -> DataFrame:
     """Decide how often the mixture takes each document.
 
     ``docs`` needs ``doc_id``, ``source`` and ``text``; ``weights`` gives each ``source`` (null is a source
     too) a positive ``weight``. The budget is a share of all words. A source's target is its share of the budget by
     weight, but at most ``repeats`` times its size; what that leaves over goes to the others by weight.
 
-    Returns one row per input row: the input's columns in the struct ``row``, ``size`` (words; null or
+    Returns one row per input row: the input's columns (or those that ``keep`` names) in the struct ``row``, ``size`` (words; null or
     blank text: 0), ``source_size``, ``target``, ``copies`` (0 to ``repeats``) and ``finish`` (the virtual time of
     the first copy; each further one comes ``source_size / target`` later). The order within a source depends on
     ``doc_id`` and ``seed`` only, so reruns agree. Repeated rows are taken as documents of their own.
     """
-    rows = docs.select(F.struct("*").alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"))
+    rows = docs.select(F.struct(keep or docs.columns).alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"))
     narrow = cut_lineage(rows.drop("row"))
     slices = max(LEAST_SLICES, math.ceil(narrow.count() / SLICE_ROWS))
     draw = F.xxhash64("doc_id", F.lit(seed))
@@ -127,5 +129,5 @@ def _cut(timed: DataFrame, slices: int, budget: float, repeats: int) -> float:
 def mixing_query(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mixture of one and a half times the corpus takes."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "source", "text")
-    planned = plan_mixture(docs, cyclic_weights(docs))
+    planned = plan_mixture(docs, cyclic_weights(docs), keep=["doc_id"])
     return planned.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
