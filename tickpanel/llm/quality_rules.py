@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickpanel.llm.text import SPACES, WORD, lines_of
 from tickpanel.operators.joins import broadcast_if_small, with_scalars
-from tickpanel.sources.workspace import run_dir
+from tickpanel.sources.workspace import cut_lineage
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -32,8 +32,6 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", keep: list[str] |
 
     Null and empty texts have no words and fail. Documents without a host are judged alone.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "quality-rules")
     judged = _statistics(docs.select(F.struct(keep or docs.columns).alias("row"), F.col(host).alias("host"), F.col("text").alias("text")))
     n = F.col("n_words")
     judged = judged.withColumn("base_failed", (n < 10) | (100 * F.col("n_repeat_words") > 20 * n))
@@ -44,10 +42,9 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", keep: list[str] |
         | (10 * F.col("n_dup_lines") > 3 * F.col("n_lines"))
         | ~F.expr("word_chars between 2 * n_words and 15 * n_words")
     )
-    judged.withColumn("suspect", suspect).write.parquet(f"{folder}/judged")
-    judged = spark.read.parquet(f"{folder}/judged")
-
-    rejected = broadcast_if_small(_rejected_hosts(judged))
+    # The statistics are computed once for the hosts and once for the result: that takes less than storing all texts.
+    judged = judged.withColumn("suspect", suspect)
+    rejected = broadcast_if_small(cut_lineage(_rejected_hosts(judged)))
     kept = ~F.col("base_failed") & F.col("rejected").isNull()
     return judged.join(rejected, "host", "left").select("row", *STATISTICS, "base_failed", kept.alias("kept"))
 
@@ -105,6 +102,7 @@ def _rejected_hosts(judged: DataFrame) -> DataFrame:
     """Hosts whose shrunk failure rate is surely above HOST_LIMIT, with a column ``rejected``."""
     hosts = judged.where("host is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("suspect").cast("long")).alias("k"))
     rate = F.sum("k") / F.sum("n")
+    hosts = cut_lineage(hosts)
     # Spread of the hosts' rates beyond what chance alone gives; it sets the prior's weight in documents.
     totals = hosts.agg(
         F.coalesce(rate, F.lit(0.0)).alias("mean"),
