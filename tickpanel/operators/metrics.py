@@ -30,11 +30,14 @@ def weighted_r2(
     groups = list(group_cols)
     ok = ~(is_missing(y) | is_missing(yhat) | is_missing(w))
     base = df.select(*groups, F.col(y).alias("_y"), F.col(yhat).alias("_p"), F.col(w).alias("_w"), ok.alias("_ok"))
+    weighed = F.when(F.col("_ok") & (F.col("_w") != 0), F.col("_y"))
     first = base.groupBy(*groups).agg(
         F.count_if("_ok").alias("n_used"),
         F.count_if(~F.col("_ok")).alias("n_skipped"),
         F.sum(F.when(F.col("_ok"), F.col("_w"))).alias("_sw"),
         F.sum(F.when(F.col("_ok"), F.col("_w") * F.col("_y"))).alias("_swy"),
+        # Rounding in the mean leaves a constant target a tiny denominator, so constancy is decided here.
+        (F.min(weighed) == F.max(weighed)).alias("_constant"),
     ).withColumn("_ybar", F.try_divide(F.col("_swy"), F.col("_sw")))
     if groups:
         joined = base.join(first.select(*[first[g].alias(f"_g_{g}") for g in groups], "_ybar"),
@@ -56,7 +59,7 @@ def weighted_r2(
         out = with_scalars(first, sums)
     r2 = (
         F.when((F.col("n_used") < 2) | F.col("_sw").isNull() | (F.col("_sw") == 0), F.lit(None).cast("double"))
-        .when(F.col("_ss_tot") == 0, F.when(F.col("_ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
+        .when(F.col("_constant") | (F.col("_ss_tot") == 0), F.when(F.col("_ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(1 - F.col("_ss_res") / F.col("_ss_tot"))
     )
     return out.select(*groups, r2.alias("r2"), F.col("n_used").cast("long"), F.col("n_skipped").cast("long"))

@@ -344,13 +344,22 @@ def pivot_panel(spark: SparkSession, tables_dir: str, col: str = "target") -> Da
 
 
 def validate_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bar rows quarantined with their reasons (the clean rows are the rest)."""
-    return oq.validate_bars(_bars(spark, tables_dir))[1]
+    """Write clean and quarantined bar rows to a table each; returns the quarantine with its reasons."""
+    return _validated(spark, "validated-bars", *oq.validate_bars(_bars(spark, tables_dir)))
 
 
 def validate_daily_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily risk rows quarantined with their reasons (the clean rows are the rest)."""
-    return oq.validate_daily_risk(_daily(spark, tables_dir))[1]
+    """Write clean and quarantined daily risk rows to a table each; returns the quarantine with its reasons."""
+    return _validated(spark, "validated-daily-risk", *oq.validate_daily_risk(_daily(spark, tables_dir)))
+
+
+def _validated(spark: SparkSession, name: str, clean: DataFrame, quarantine: DataFrame) -> DataFrame:
+    from tickpanel.sources.workspace import run_dir
+
+    folder = run_dir(spark, name)
+    clean.write.parquet(f"{folder}/clean")
+    quarantine.write.parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
 
 
 def late_bar_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,8 +462,8 @@ def score_feature_table(spark: SparkSession, tables_dir: str, start=None, end=No
     return sinks.read_predictions(spark, out)
 
 
-def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scoring job's predictions written as one CSV file with a header, read back in file order."""
+def write_predictions(spark: SparkSession, tables_dir: str, single_file: bool = False) -> DataFrame:
+    """The scoring job's predictions written as CSV with a header, in one file only if asked, and read back."""
     from tickpanel.plans import modes
     from tickpanel.sources import sinks
     from tickpanel.sources.workspace import run_dir
@@ -463,7 +472,7 @@ def write_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = st.scan_feature_days(_features(spark, tables_dir))
     preds, rep = modes.score_table(features, st.read_table(spark, tables_dir, "tree_nodes"))
     print(rep)
-    sinks.write_predictions(preds, out, single_file=True)
+    sinks.write_predictions(preds, out, single_file)
     return sinks.read_predictions(spark, out)
 
 

@@ -108,7 +108,7 @@ def resume_build(
         weights = of.sample_weights(day)
         regimes = pl.market_regime(roll, weights, models)
         flat = pl.flat_features(pl.assemble_table(roll, weights, target, regimes, cfg), cfg)
-        return flat.withColumn("regime", F.col("regime").cast("double")).repartition("trade_date")
+        return flat.withColumn("regime", F.col("regime").cast("double")).hint("rebalance", F.col("trade_date"))
 
     staged = f"{state}/table"
     _stage(spark, staged, table, partition_by="trade_date")

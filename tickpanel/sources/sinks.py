@@ -57,7 +57,7 @@ def write_feature_days(rows: DataFrame, path: str, cfg: PanelConfig = DEFAULT) -
     """
     flat = to_flat(rows, cfg.daily_lags, cfg.intraday_lags).select(*flat_table_cols(cfg.daily_lags, cfg.intraday_lags))
     flat = flat.withColumn("regime", F.col("regime").cast("double"))
-    _dynamic(flat.repartition("trade_date").write.partitionBy("trade_date")).parquet(path)
+    _dynamic(flat.hint("rebalance", F.col("trade_date")).write.partitionBy("trade_date")).parquet(path)
 
 
 def read_feature_days(spark: SparkSession, path: str, start=None, end=None, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -165,9 +165,9 @@ def merge_daily_rows(spark: SparkSession, rows: DataFrame, path: str) -> None:
         rows = rows.unionByName(stored)
     merged = latest_daily_risk(rows)
     staging = run_dir(spark, "daily-upsert")
-    _dynamic(merged.repartition("trade_date").write.partitionBy("trade_date")).parquet(staging)
+    _dynamic(merged.hint("rebalance", F.col("trade_date")).write.partitionBy("trade_date")).parquet(staging)
     published = spark.read.schema(DAILY_SCHEMA).parquet(staging)
-    _dynamic(published.repartition("trade_date").write.partitionBy("trade_date")).parquet(path)
+    _dynamic(published.hint("rebalance", F.col("trade_date")).write.partitionBy("trade_date")).parquet(path)
 
 
 def apply_daily_files(spark: SparkSession, daily: DataFrame, path: str, files_per_step: int | None = None) -> int:
