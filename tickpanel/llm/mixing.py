@@ -22,6 +22,7 @@ from tickpanel.sources.workspace import cut_lineage
 
 SLICE_ROWS = 20_000
 LEAST_SLICES = 64
+TIME_STEPS = 1 << 40
 
 
 def cyclic_weights(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
@@ -48,35 +49,47 @@ def plan_mixture(
     ``doc_id`` and ``seed`` only, so reruns agree. Repeated rows are taken as documents of their own.
     """
     rows = docs.select(F.struct(keep or docs.columns).alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"))
-    narrow = cut_lineage(rows.drop("row"))
-    slices = max(LEAST_SLICES, math.ceil(narrow.count() / SLICE_ROWS))
-    draw = F.xxhash64("doc_id", F.lit(seed))
-    dealt = lambda df: df.withColumn("draw", draw).withColumn("slice", F.pmod("draw", F.lit(slices)))
+    queues, slices, last = _plan(docs, weights, budget, repeats, seed)
+    copies = sum((F.when(_finish(k) <= last, 1).otherwise(0) for k in range(repeats)), F.lit(0))
+    timed = _timed(_dealt(rows, slices, seed), queues)
+    return timed.select("row", "size", "source_size", "target", copies.alias("copies"), _finish(0).alias("finish"))
+
 
-    by_slice = dealt(narrow).groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    whole = Window.partitionBy("source")
-    earlier = whole.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+def mix_sources(docs: DataFrame, weights: DataFrame, budget: float = 1.5, repeats: int = 2, seed: int = 17) -> DataFrame:
+    """The mixture itself: rows of ``docs`` in order of virtual finish time, as often as ``plan_mixture`` takes them.
+
+    Texts are shuffled once. Each slice of a queue goes whole to the place in the order where it begins, and its documents get
+    their own times there. So the order is exact within a partition, and as fine as a slice between partitions.
+    """
+    queues, slices, last = _plan(docs, weights, budget, repeats, seed)
+    rows = _dealt(docs.select(F.struct("*").alias("row"), "source", "doc_id"), slices, seed)
+    placed = _with_queue(rows, queues).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    placed = placed.withColumn("begins", _time(F.col("copy"), F.col("before"))).where(F.col("begins") <= last)
+    # In whole steps: Spark would shuffle once more for a window over fractions.
+    placed = placed.withColumn("place", (F.col("begins") * TIME_STEPS).cast("long"))
+    place = ["place", "queue", "slice", "copy"]
+    # The window groups by what the rows are dealt by, so it needs no shuffle of its own.
+    placed = placed.repartitionByRange(*place).withColumn("size", word_count(F.col("row.text")))
+    placed = placed.withColumn("finish", _time(F.col("copy"), _served(place)))
+    return placed.where(F.col("finish") <= last).sortWithinPartitions("finish", "doc_id").select("row.*")
+
+
+def _plan(docs: DataFrame, weights: DataFrame, budget: float, repeats: int, seed: int) -> tuple[DataFrame, int, float]:
+    """The start of each slice of each queue, the number of slices, and the finish time at which the mixture ends."""
+    narrow = cut_lineage(docs.select("source", "doc_id", word_count(F.col("text")).alias("size")))
+    slices = max(LEAST_SLICES, math.ceil(narrow.count() / SLICE_ROWS))
+    dealt = _dealt(narrow, slices, seed)
+    by_slice = dealt.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
+    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     targets = _targets(narrow, weights, budget, repeats)
     queues = cut_lineage(
         by_slice.withColumn("before", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
         .alias("q").join(targets.alias("t"), F.expr("q.source <=> t.source"))
-        .select("q.source", "slice", "before", "source_size", "target")
+        .select(F.col("q.source").alias("queue"), F.col("slice").alias("part"), "before", "source_size", "target")
     )
     # Few enough rows to broadcast up to some billions of documents; a shuffle join would move the texts once more.
     queues = broadcast_if_small(queues)
-    timed = lambda df: _timed(dealt(df), queues)
-    last = _cut(timed(narrow), slices, budget, repeats)
-    copies = sum((F.when(_finish(k) <= last, 1).otherwise(0) for k in range(repeats)), F.lit(0))
-    return timed(rows).select("row", "size", "source_size", "target", copies.alias("copies"), _finish(0).alias("finish"))
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame, budget: float = 1.5, repeats: int = 2) -> DataFrame:
-    """The mixture itself: rows of ``docs`` in order of virtual finish time, as often as they are taken."""
-    planned = plan_mixture(docs, weights, budget, repeats).where("copies > 0")
-    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    taken = planned.select("row", "finish", "source_size", "target", copy.alias("copy"))
-    at = F.when(F.col("target") > 0, F.col("finish") + F.col("copy") * F.col("source_size") / F.col("target")).otherwise(0.0)
-    return taken.select("row", at.alias("at")).sort("at", "row.doc_id").select("row.*")
+    return queues, slices, _cut(_timed(dealt, queues), slices, budget, repeats)
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, repeats: int) -> DataFrame:
@@ -98,15 +111,33 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, repeats: int)
     return sources.withColumn("level", level).select("source", "source_size", F.least(shared, cap.cast("double")).alias("target"))
 
 
+def _dealt(rows: DataFrame, slices: int, seed: int) -> DataFrame:
+    """Draw a place in its queue for each row: a slice, and an order within the slice."""
+    rows = rows.withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
+    return rows.withColumn("slice", F.pmod("draw", F.lit(slices)))
+
+
+def _with_queue(rows: DataFrame, queues: DataFrame) -> DataFrame:
+    return rows.join(queues, rows["source"].eqNullSafe(queues["queue"]) & (rows["slice"] == queues["part"])).drop("source", "part")
+
+
 def _timed(rows: DataFrame, queues: DataFrame) -> DataFrame:
     """Add ``served``: the words of the row's queue up to and including it, in the first round."""
-    order = Window.partitionBy("r.source", "r.slice").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    joined = rows.alias("r").join(queues.alias("q"), F.expr("r.source <=> q.source and r.slice = q.slice"))
-    return joined.withColumn("served", F.col("before") + F.sum("size").over(order))
+    return _with_queue(rows, queues).withColumn("served", _served(["queue", "slice"]))
+
+
+def _served(slice_: list[str]) -> Column:
+    order = Window.partitionBy(*slice_).orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    return F.col("before") + F.sum("size").over(order)
 
 
 def _finish(copy: int) -> Column:
-    return F.when(F.col("target") > 0, (F.col("source_size") * copy + F.col("served")) / F.col("target")).otherwise(0.0)
+    return _time(F.lit(copy), F.col("served"))
+
+
+def _time(copy: Column, served: Column) -> Column:
+    """The virtual time at which a queue has served so many words in the round ``copy``."""
+    return F.when(F.col("target") > 0, (F.col("source_size") * copy + served) / F.col("target")).otherwise(0.0)
 
 
 def _cut(timed: DataFrame, slices: int, budget: float, repeats: int) -> float:
