@@ -7,10 +7,13 @@ their cost is one pass over the input.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpanel.operators.joins import with_scalars
+from tickpanel.operators.quantiles import exact_quantiles
 
 # Relative rank error of percentile_approx is about 1/accuracy.
 ACCURACY = 10_000
@@ -19,31 +22,25 @@ DISTINCT_RSD = 0.01
 
 
 def approx_bounds(values: DataFrame, col: str, low: float, high: float, accuracy: int = ACCURACY) -> DataFrame:
-    """One row: approximate ``lo``/``hi`` quantiles and the exact count of non-null values."""
-    q = values.agg(
-        F.percentile_approx(col, F.array(F.lit(low), F.lit(high)), accuracy).alias("_q"),
-        F.count(col).alias("n_values"),
-    )
-    return q.select(F.col("_q")[0].alias("lo"), F.col("_q")[1].alias("hi"), F.col("n_values").cast("long"))
-
-
-def quantiles_by_date(values: DataFrame, col: str, accuracy: int = ACCURACY) -> DataFrame:
-    """Per date with values: exact count and approximate 0.1, 0.5 and 0.9 quantiles."""
-    q = (
-        values.where(F.col(col).isNotNull())
-        .groupBy("trade_date")
-        .agg(
-            F.count(col).alias("n_values"),
-            F.percentile_approx(col, F.array(F.lit(0.1), F.lit(0.5), F.lit(0.9)), accuracy).alias("_q"),
-        )
-    )
-    return q.select(
-        "trade_date",
-        F.col("n_values").cast("long"),
-        F.col("_q")[0].alias("q10"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q90"),
-    )
+    """One row: approximate ``lo``/``hi`` quantiles and the exact count of non-null values.
+
+    The sketch gives the two stored values next to each quantile's rank, and the quantile lies between them.
+    """
+    n = values.agg(F.count(col)).first()[0]
+    ranks = [q * max(n - 1, 0) for q in (low, high)]
+    shares = [min(1.0, (math.floor(r) + k + 0.5) / max(n, 1)) for r in ranks for k in (0, 1)]
+    found = values.agg(F.percentile_approx(col, F.array(*map(F.lit, shares)), accuracy).alias("_q"))
+    v = F.col("_q")
+    lo, hi = (v[2 * j] + (r - math.floor(r)) * (v[2 * j + 1] - v[2 * j]) for j, r in enumerate(ranks))
+    return found.select(lo.alias("lo"), hi.alias("hi"), F.lit(n).cast("long").alias("n_values"))
+
+
+def quantiles_by_date(values: DataFrame, col: str) -> DataFrame:
+    """Per date with values: their count and their 0.1, 0.5 and 0.9 quantiles.
+
+    A date may have few values, where a sketch's stored values lie too far from the quantile, so these are exact.
+    """
+    return exact_quantiles(values, col, [0.1, 0.5, 0.9], ["q10", "q50", "q90"], ["trade_date"])
 
 
 def distinct_ids_by_date(bars: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -126,17 +126,13 @@ def walk_forward_standardize(rows: DataFrame, col: str = "target", window: int =
     return z.select("id", "trade_date", F.col(col).alias("value"), "z")
 
 
-def pivot_panel(rows: DataFrame, col: str = "target", max_columns: int = 10_000) -> DataFrame:
+def pivot_panel(rows: DataFrame, col: str = "target") -> DataFrame:
     """Long (id, trade_date, value) to wide: one row per date, one column per instrument.
 
-    The instrument list is read first and checked, since every instrument
-    becomes a column; a duplicate (id, trade_date) is an error.
+    The instrument list is read first, since every instrument becomes a column; a duplicate (id, trade_date) is an error.
     """
     dup = rows.groupBy("id", "trade_date").count().where("count > 1").limit(1).count()
     if dup:
         raise ValueError("duplicate (id, trade_date) rows cannot be pivoted")
-    n = rows.select("id").distinct().limit(max_columns + 1).count()
-    if n > max_columns:
-        raise ValueError(f"more than {max_columns} instruments; a wide table would be too wide")
     ids = sorted(r[0] for r in rows.select("id").distinct().collect())
     return rows.groupBy("trade_date").pivot("id", ids).agg(F.first(finite(col)))

@@ -407,7 +407,7 @@ def sessions_without_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_clip_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 1% and 99% quantiles of the normalised target (rank error 0.1% at most)."""
-    p = pl.day_panel(_bars(spark, tables_dir), _daily(spark, tables_dir), checkpoint=False)
+    p = _panel(spark, tables_dir)
     return oa.approx_bounds(p.forward, "norm_target", DEFAULT.clip_low, DEFAULT.clip_high)
 
 
@@ -419,8 +419,8 @@ def approx_winsorize_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_target_quantiles_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per date, approximate deciles and median of the normalised target across instruments."""
-    p = pl.day_panel(_bars(spark, tables_dir), _daily(spark, tables_dir), checkpoint=False)
+    """Per date, outer deciles and median of the normalised target across instruments."""
+    p = _panel(spark, tables_dir)
     return oa.quantiles_by_date(p.forward, "norm_target")
 
 
