@@ -17,12 +17,14 @@ from tickpanel.llm.line_dedup import dedup_lines
 from tickpanel.llm.mixing import cyclic_weights, mix_sources
 from tickpanel.llm.near_duplicates import near_duplicates
 from tickpanel.llm.quality_rules import apply_quality_rules
-from tickpanel.sources.workspace import run_dir
+from tickpanel.sources.workspace import cut_lineage, run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return apply_quality_rules(docs).where("kept").select("row.*")
+    """Documents that pass the quality rules; those without an id stay."""
+    # Verdicts are stored first: a filter on them would make Spark part the text into words again for every word.
+    judged = cut_lineage(apply_quality_rules(docs, keep=["doc_id"]).select("row.doc_id", "kept"))
+    return docs.join(judged.where("not kept"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
