@@ -17,6 +17,8 @@ class PanelConfig:
     cutoff: str = "15:30:00"
     daily_lags: int = 20
     intraday_lags: int = 26
+    # Divide the forward target by the instrument's estimated volatility.
+    normalize_by_vol: bool = True
     clip_low: float = 0.01
     clip_high: float = 0.99
     bps: float = 1e4

@@ -61,10 +61,11 @@ def day_panel(bars: DataFrame, daily: DataFrame, cfg: PanelConfig = DEFAULT, che
 
 
 def clipped_target(forward: DataFrame, cfg: PanelConfig = DEFAULT, bounds: DataFrame | None = None) -> DataFrame:
-    """(id, trade_date, target): the normalised target winsorised at exact quantiles (or given bounds)."""
+    """(id, trade_date, target): the forward target winsorised at exact quantiles (or given bounds)."""
+    value = "norm_target" if cfg.normalize_by_vol else "raw_target"
     if bounds is None:
-        bounds = clip_bounds(forward, "norm_target", cfg.clip_low, cfg.clip_high)
-    return with_scalars(forward, bounds.select("lo", "hi")).select(*KEY, clip("norm_target", "lo", "hi").alias("target"))
+        bounds = clip_bounds(forward, value, cfg.clip_low, cfg.clip_high)
+    return with_scalars(forward, bounds.select("lo", "hi")).select(*KEY, clip(value, "lo", "hi").alias("target"))
 
 
 def rolling_features(panel: DayPanel, target: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:

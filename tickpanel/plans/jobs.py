@@ -9,6 +9,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,6 +146,13 @@ def forward_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pl.clipped_target(p.forward)
 
 
+def forward_target_unscaled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forward target without the division by volatility, winsorised at its own 1% and 99% quantiles."""
+    marks = os_.session_marks(ob.distinct_bars(_bars(spark, tables_dir)))
+    day = cut_lineage(marks.withColumn("est_vol", F.lit(None).cast("double")))
+    return pl.clipped_target(os_.forward_returns(day), replace(DEFAULT, normalize_by_vol=False))
+
+
 def causal_clip_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date, exact 1%/99% quantiles of the normalised targets of strictly earlier dates."""
     from tickpanel.operators.quantiles import expanding_quantiles

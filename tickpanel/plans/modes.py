@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickpanel.config import DEFAULT, PanelConfig
 from tickpanel.plans import feature_build as pl
-from tickpanel.sources import sinks
+from tickpanel.sources import csv_files, sinks
 from tickpanel.sources import tables as st
 from tickpanel.sources.workspace import cut_lineage
 
@@ -56,6 +56,18 @@ def build(spark: SparkSession, tables_dir: str, output: str, start=None, end=Non
     sinks.write_feature_days(build_table(spark, tables_dir, start, end, cfg), output, cfg)
 
 
+def build_csv(
+    spark: SparkSession, input_dir: str, models_path: str, output: str, start=None, end=None, cfg: PanelConfig = DEFAULT
+) -> None:
+    """Mode 1 on raw files: dated CSV files below ``input_dir`` in, one feature file per trade date out.
+
+    Bars lie in ``intraday_data`` and daily risk rows in ``daily_data``.
+    """
+    bars = csv_files.read_bars(spark, f"{input_dir}/intraday_data", start, end)
+    daily = csv_files.read_daily(spark, f"{input_dir}/daily_data", start, end)
+    csv_files.write_features(pl.build_features(bars, daily, spark.read.parquet(models_path), cfg), output, cfg)
+
+
 def report(scored: DataFrame) -> ScoreReport:
     row = pl.score_report(scored).first()
     return ScoreReport(row["r2"], int(row["n_used"]), int(row["n_skipped"]))
@@ -97,6 +109,16 @@ def score(
     return rep
 
 
+def score_csv(
+    spark: SparkSession, features_dir: str, trees_path: str, output: str, start=None, end=None, cfg: PanelConfig = DEFAULT
+) -> ScoreReport:
+    """Mode 2 on feature files: score those dated in [start, end] and write the predictions as CSV."""
+    features = csv_files.read_features(spark, features_dir, start, end, cfg)
+    preds, rep = score_table(features, spark.read.parquet(trees_path), cfg)
+    csv_files.write_predictions(preds, output)
+    return rep
+
+
 def build_and_score(
     spark: SparkSession, tables_dir: str, trees_path: str, start=None, end=None, cfg: PanelConfig = DEFAULT
 ) -> tuple[DataFrame, ScoreReport]:
