@@ -158,6 +158,31 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<form id=page>{}</form>",
+        "<div class='content has-sidebar'>{}</div>",
+        "<div class='layout sidebar-right'><div id=menu-page>{}</div></div>",
+        "<div class=widget><main>{}</main></div>",
+        "<div class=comments-open><main><form>{}</form></main></div>",
+    ],
+)
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_inside_marked_wrapper(around, element):
+    text = "The first of the long texts is here and it has many words in it."
+    other = "This is not a part of the article, and it is here to be left out of it."
+    parts = f"<nav>{other}</nav><{element}><h1>Head</h1><p>{text}</p><p>Short.</p></{element}><div class=sidebar>{other}</div>"
+    comments = f"<div class=comments><article>{other} {other}</article></div><footer>{other}</footer>"
+    assert html_text.main_text(f"<body>{around.format(parts + comments)}</body>") == f"Head\n\n{text}\n\nShort."
+
+
+@pytest.mark.parametrize("element", ["article", "div", "main"])
+def test_long_sidebar_does_not_outweigh_article(element):
+    text = "The first of the long texts is here and it has many words in it."
+    assert html_text.main_text(f"<form><{element}><p>{text}</p><div class=sidebar><p>{text} {text}</p></div></{element}></form>") == text
+
+
 def test_toxicity_on_held_out_rows(spark):
     # Made up for the test: "vile" stands for an insult.
     texts = [(i, sentence(*np.random.default_rng(i).integers(0, 50, 40)) + (" vile vile" if i % 4 == 0 else "")) for i in range(600)]
