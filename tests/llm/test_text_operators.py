@@ -193,6 +193,26 @@ def test_toxicity_on_held_out_rows(spark):
     assert result[600].predicted == result[601].predicted == 0
 
 
+def test_weaker_passage_after_strong_one():
+    first, last, score = toxicity._climbs(np.array([10.0] * 4 + [-10.0] * 2 + [10.0]))
+    assert (first.tolist(), last.tolist(), score.tolist()) == ([0, 6], [3, 6], [40, 10])
+
+
+def test_all_maximal_passages():
+    def maximal(scores, lo, hi):  # by definition: the best passage, then the same on both sides of it
+        sums = [(sum(scores[a:b]), a - b, a, b) for a in range(lo, hi) for b in range(a + 1, hi + 1)]
+        if not sums or max(sums)[0] <= 0:
+            return []
+        best, _, a, b = max(sums)
+        return [*maximal(scores, lo, a), (a, b - 1, best), *maximal(scores, b, hi)]
+
+    rng = np.random.default_rng(5)
+    for n in [0, 1, *rng.integers(2, 25, 300)]:
+        scores = rng.permutation(1 << np.arange(n)) % 1009 * rng.choice([-1.0, 1.0], n)
+        found = list(zip(*(x.tolist() for x in toxicity._climbs(scores)), strict=True))
+        assert found == maximal(scores.tolist(), 0, n)
+
+
 def test_vector_duplicates(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(20, 8))

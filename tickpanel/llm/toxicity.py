@@ -2,7 +2,7 @@
 
 Every word has a log-odds score between toxic and clean training documents, smoothed by Dirichlet
 priors: a word's prior comes from its stem, a stem's from the corpus. Scores get a constant taken off, so an
-ordinary text drifts downwards and a toxic passage stands out as a climb. One scan finds all climbs.
+ordinary text drifts downwards and a toxic passage stands out as a climb. One scan finds all maximal climbs.
 By extreme-value theory the chance of a climb of height S in a clean text of n words falls as n exp(-S), so
 the passages of a text add up as ``log(sum(exp(S)))`` and are weighed against ``log(n)``; a logistic
 fit on training documents, each scored without its own counts, turns both into a probability.
@@ -63,17 +63,27 @@ class ToxicityModel:
 
 
 def _climbs(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, last word and height of every climb of the running total above its lowest point so far."""
+    """First word, last word and score of all maximal scoring passages, in text order (Ruzzo and Tompa's search).
+
+    No passage can be made longer or shorter for a higher score, so a strong one does not hide weaker ones behind it.
+    """
     total = np.concatenate(([0.0], np.cumsum(scores)))
-    height = total - np.minimum.accumulate(total)
-    starts = np.flatnonzero((height[:-1] == 0) & (height[1:] > 0))
-    if not len(starts):
-        return starts, starts, np.empty(0)
-    peaks = np.maximum.reduceat(height, starts)
-    run = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(height))))
-    tops = np.flatnonzero(height[starts[0] :] == peaks[run]) + starts[0]
-    _, first_top = np.unique(run[tops - starts[0]], return_index=True)
-    return starts, tops[first_top] - 1, peaks
+    # Neighbouring words above zero always belong together, so the search goes over runs of them.
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], scores > 0, [False]))))
+    found: list[tuple[int, int, float, float, int]] = []  # start, end, total before and after, and the last one that starts lower
+    for start, end, low, high in zip(edges[::2].tolist(), edges[1::2].tolist(), total[edges[::2]].tolist(), total[edges[1::2]].tolist(), strict=True):
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= low:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= high:
+                break
+            start, _, low, _, before = found[lower]
+            del found[lower:]
+            lower = before
+        found.append((start, end, low, high, lower))
+    starts, ends, lows, highs, _ = np.array(found).reshape(-1, 5).T
+    return starts.astype(int), ends.astype(int) - 1, highs - lows
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -86,9 +96,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRAINED)
     trained = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id").select("text", "toxic")
 
-    rows = trained.mapInArrow(_counts, "kind int, bucket int, n int").groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    # As Arrow: millions of row objects would take much of the driver's memory.
+    rows = trained.mapInArrow(_counts, "kind int, bucket int, n int").groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((6, 1 << BUCKET_BITS), np.int32)
-    counts[rows["kind"], rows["bucket"]] = rows["n"]
+    counts[rows["kind"].to_numpy(), rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     clean, toxic = counts[4:, 0].tolist()
     model = ToxicityModel(counts[:4], (toxic + 0.5) / (toxic + clean + 10), np.zeros(3))
 
