@@ -129,6 +129,17 @@ def test_shards_fit(docs):
         assert len(shard) == 1 or shard["n_bytes"].sum() <= 3000
 
 
+def test_shards_of_repeated_rows_fit(spark):
+    texts = [(1, "x" * 500)] * 40 + [(None, "y" * 700)] * 30 + [(i, "z" * 100) for i in range(2, 30)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    result = sharding.assign_shards(docs, 3000).select("row.doc_id", "n_bytes", "shard", "shard_bytes").toPandas()
+    assert len(result) == len(texts) and (result["shard_bytes"] <= 3000).all()
+    assert (result.groupby("shard")["n_bytes"].sum() == result.groupby("shard")["shard_bytes"].first()).all()
+    again = sharding.assign_shards(docs.repartition(3), 3000).select("row.doc_id", "n_bytes", "shard", "shard_bytes").toPandas()
+    order = ["shard", "n_bytes", "doc_id"]
+    assert again.sort_values(order, ignore_index=True).equals(result.sort_values(order, ignore_index=True))
+
+
 def test_codec_equals_library(docs):
     from tokenizers import Tokenizer
 

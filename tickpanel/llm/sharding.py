@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickpanel.operators.joins import broadcast_if_small
 from tickpanel.sources.workspace import cut_lineage
 
 SHARD_BYTES = 64 << 20
@@ -25,8 +26,8 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keep: list[str] | N
     ``keep`` names) in the struct ``row``, ``n_bytes`` (UTF-8 bytes of the text; null: 0), ``shard`` (its hash prefix in bits; empty while all
     fits in one), ``shard_bytes`` and ``shard_docs``.
 
-    A document longer than the limit gets a shard of its own. Rows equal in id and text have equal hashes and stay
-    together, whatever their size. The result depends on the rows only, not on their order or partitions.
+    A document longer than the limit gets a shard of its own. Rows equal in id and text stay together if they fit in a
+    shard; else they are numbered and dealt by number. The shards depend on the rows only, not on their order or partitions.
     """
     hashed = docs.select(
         F.struct(keep or docs.columns).alias("row"),
@@ -36,11 +37,16 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, keep: list[str] | N
     narrow = cut_lineage(hashed.select("hash", "n_bytes"))
     total = narrow.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     bits = min(MOST_BITS, max(0, math.ceil(math.log2(max(1, total / limit)))) + SPARE_BITS)
+    numbered = False
     while True:
         cells = cut_lineage(narrow.groupBy(_prefix(bits).alias("cell")).agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_docs")))
         too_full = cells.where((F.col("n_bytes") > limit) & (F.col("n_docs") > 1))
-        if bits == MOST_BITS or too_full.isEmpty():
+        if too_full.isEmpty() or numbered and bits == MOST_BITS:
             break
+        if not numbered:
+            hashed, numbered = _number_repeated(hashed, narrow, limit), True
+            narrow = cut_lineage(hashed.select("hash", "n_bytes"))
+            continue
         bits = min(MOST_BITS, bits + MORE_BITS)
     directory = _directory(cells, bits, limit)
     found = hashed.withColumn("cell", _prefix(bits)).join(directory, "cell")
@@ -53,6 +59,26 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
     dealt.repartition("shard_prefix").write.partitionBy("shard_prefix").parquet(path)
 
 
+def _number_repeated(hashed: DataFrame, narrow: DataFrame, limit: int) -> DataFrame:
+    """``hashed`` with new hashes for equal rows that together exceed the limit, from their numbers.
+
+    Each partition numbers its own rows, from where those before it end, so no task has to hold all rows of a group.
+    """
+    sizes = narrow.groupBy("hash").agg(F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n_docs"))
+    repeated = cut_lineage(sizes.where((F.col("n_bytes") > limit) & (F.col("n_docs") > 1)).select("hash"))
+    if repeated.isEmpty():
+        return hashed
+    repeated = broadcast_if_small(repeated)
+    rows = cut_lineage(hashed.join(repeated, "hash", "left_semi").withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("hash").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy("hash", "part").agg(F.count("*").alias("n"))
+    parts = parts.select("hash", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("hash", "part").orderBy("n_bytes"))
+    rows = rows.join(parts, ["hash", "part"]).withColumn("number", number)
+    rows = rows.withColumn("hash", F.shiftrightunsigned(F.xxhash64("hash", "number"), 64 - MOST_BITS))
+    return hashed.join(repeated, "hash", "left_anti").select(hashed.columns).union(rows.select(hashed.columns))
+
+
 def _prefix(bits: int) -> Column:
     return F.shiftright("hash", MOST_BITS - bits)
 
