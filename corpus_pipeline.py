@@ -17,14 +17,14 @@ from tickpanel.llm.line_dedup import dedup_lines
 from tickpanel.llm.mixing import cyclic_weights, mix_sources
 from tickpanel.llm.near_duplicates import near_duplicates
 from tickpanel.llm.quality_rules import apply_quality_rules
-from tickpanel.sources.workspace import cut_lineage, run_dir
+from tickpanel.sources.workspace import run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; those without an id stay."""
-    # Verdicts are stored first: a filter on them would make Spark part the text into words again for every word.
-    judged = cut_lineage(apply_quality_rules(docs, keep=["doc_id"]).select("row.doc_id", "kept"))
-    return docs.join(judged.where("not kept"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that pass the quality rules, each row judged by itself."""
+    judged = apply_quality_rules(docs).select("row", "kept")
+    # Spark moves no filter past a partition number. Without it, the filter would part the text into words again for every word.
+    return judged.withColumn("part", F.spark_partition_id()).where("kept and part >= 0").select("row.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +34,17 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates, the one with the smallest id; ids may be missing or repeat."""
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Rows get keys of their own, stored with them: numbers given anew at each reading could differ.
+    folder = run_dir(spark, "row-keys")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))["key"]
+    kept = groups.join(keyed.select("key", "row.doc_id"), "key").groupBy("component_id").agg(first.alias("key"))
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
