@@ -121,6 +121,15 @@ def test_mixture_keeps_to_targets(spark):
     assert mixing.mix_sources(docs, weights).count() == planned["copies"].sum()
 
 
+def test_mixture_is_in_order_of_finish_time(spark):
+    texts = [(i, sentence(*range(i % 7 + 1)), "big" if i % 3 else "small") for i in range(3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    weights = mixing.cyclic_weights(docs)
+    planned = mixing.plan_mixture(docs, weights).select("row.doc_id", "finish", "copies", (mixing.F.col("source_size") / mixing.F.col("target")).alias("round"))
+    times = sorted((r.finish + k * r.round, r.doc_id) for r in planned.collect() for k in range(r.copies))
+    assert [r.doc_id for r in mixing.mix_sources(docs, weights).collect()] == [doc_id for _, doc_id in times]
+
+
 def test_shards_fit(docs):
     result = sharding.assign_shards(docs, 3000).select("row.doc_id", "n_bytes", "shard", "shard_bytes", "shard_docs").toPandas()
     assert len(result) == len(TEXTS)

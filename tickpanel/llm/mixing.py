@@ -22,7 +22,6 @@ from tickpanel.sources.workspace import cut_lineage
 
 SLICE_ROWS = 20_000
 LEAST_SLICES = 64
-TIME_STEPS = 1 << 40
 
 
 def cyclic_weights(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> DataFrame:
@@ -56,22 +55,11 @@ def plan_mixture(
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, budget: float = 1.5, repeats: int = 2, seed: int = 17) -> DataFrame:
-    """The mixture itself: rows of ``docs`` in order of virtual finish time, as often as ``plan_mixture`` takes them.
-
-    Texts are shuffled once. Each slice of a queue goes whole to the place in the order where it begins, and its documents get
-    their own times there. So the order is exact within a partition, and as fine as a slice between partitions.
-    """
-    queues, slices, last = _plan(docs, weights, budget, repeats, seed)
-    rows = _dealt(docs.select(F.struct("*").alias("row"), "source", "doc_id"), slices, seed)
-    placed = _with_queue(rows, queues).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
-    placed = placed.withColumn("begins", _time(F.col("copy"), F.col("before"))).where(F.col("begins") <= last)
-    # In whole steps: Spark would shuffle once more for a window over fractions.
-    placed = placed.withColumn("place", (F.col("begins") * TIME_STEPS).cast("long"))
-    place = ["place", "queue", "slice", "copy"]
-    # The window groups by what the rows are dealt by, so it needs no shuffle of its own.
-    placed = placed.repartitionByRange(*place).withColumn("size", word_count(F.col("row.text")))
-    placed = placed.withColumn("finish", _time(F.col("copy"), _served(place)))
-    return placed.where(F.col("finish") <= last).sortWithinPartitions("finish", "doc_id").select("row.*")
+    """The mixture itself: rows of ``docs`` in order of virtual finish time, as often as ``plan_mixture`` takes them."""
+    planned = plan_mixture(docs, weights, budget, repeats, seed).where("copies > 0")
+    taken = planned.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    at = F.when(F.col("target") > 0, F.col("finish") + F.col("copy") * F.col("source_size") / F.col("target")).otherwise(0.0)
+    return taken.select("row", at.alias("at")).sort("at", "row.doc_id").select("row.*")
 
 
 def _plan(docs: DataFrame, weights: DataFrame, budget: float, repeats: int, seed: int) -> tuple[DataFrame, int, float]:
@@ -123,21 +111,13 @@ def _with_queue(rows: DataFrame, queues: DataFrame) -> DataFrame:
 
 def _timed(rows: DataFrame, queues: DataFrame) -> DataFrame:
     """Add ``served``: the words of the row's queue up to and including it, in the first round."""
-    return _with_queue(rows, queues).withColumn("served", _served(["queue", "slice"]))
-
-
-def _served(slice_: list[str]) -> Column:
-    order = Window.partitionBy(*slice_).orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    return F.col("before") + F.sum("size").over(order)
+    order = Window.partitionBy("queue", "slice").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    return _with_queue(rows, queues).withColumn("served", F.col("before") + F.sum("size").over(order))
 
 
 def _finish(copy: int) -> Column:
-    return _time(F.lit(copy), F.col("served"))
-
-
-def _time(copy: Column, served: Column) -> Column:
-    """The virtual time at which a queue has served so many words in the round ``copy``."""
-    return F.when(F.col("target") > 0, (F.col("source_size") * copy + served) / F.col("target")).otherwise(0.0)
+    """The virtual time at which a row is served in the round ``copy``."""
+    return F.when(F.col("target") > 0, (F.col("source_size") * copy + F.col("served")) / F.col("target")).otherwise(0.0)
 
 
 def _cut(timed: DataFrame, slices: int, budget: float, repeats: int) -> float:
