@@ -1,7 +1,7 @@
 """Turn raw documents into token ids for training, in five stages.
 
 Documents that fail the quality rules go; lines that many documents share go; of near-duplicate documents one stays; sources
-are mixed to their target weights, so a document may then occur twice; what is left is encoded. Every stage's result
+are mixed to their target weights, so a document may then occur twice; what is left is encoded, and decoded again for comparison. Every stage's result
 is written to the shared folder and read back, so a lost executor repeats one stage at most.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpanel.llm.bpe import encode_documents
+from tickpanel.llm.bpe import decode_documents, encode_documents
 from tickpanel.llm.line_dedup import dedup_lines
 from tickpanel.llm.mixing import cyclic_weights, mix_sources
 from tickpanel.llm.near_duplicates import near_duplicates
@@ -53,8 +53,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mixture with its token ids."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """The mixture with its token ids, and with the text that these decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return decode_documents(encode_documents(docs, vocabulary), vocabulary)
 
 
 STAGES = [

@@ -17,3 +17,8 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(9, LONG), (3, LONG), (3, LONG), (None, LONG), (9, OTHER), (None, OTHER), (None, None), (4, "")]
     kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([(3, LONG), (9, OTHER), (None, None), (4, "")], kept.schema).collect()))
+
+
+def test_token_ids_decode_to_text(spark):
+    docs = spark.createDataFrame([(1, LONG), (2, "l'été 😀"), (3, "")], "doc_id long, text string")
+    assert all(r.decoded == r.text and bool(r.ids) == bool(r.text) for r in corpus_pipeline.encode(spark, docs, "").collect())
