@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from tickpanel.operators.quantiles import exact_quantiles, expanding_quantiles
+from tickpanel.operators.quantiles import exact_quantiles, expanding_quantiles, quantiles_while_live
 
 
 def _rows(seed: int = 7):
@@ -49,3 +49,18 @@ def test_grouped_exact_quantiles_match_brute_force(spark):
             continue
         assert abs(got[d]["lo"] - float(np.quantile(vals, 0.01))) < 1e-9
         assert abs(got[d]["hi"] - float(np.quantile(vals, 0.99))) < 1e-9
+
+
+def test_passes_narrow_down_to_the_value(spark):
+    # Made-up values: nine in ten are equal, the rest lie close together or far out; tiny limits force several passes.
+    rnd = random.Random(3)
+    rows = [(rnd.choice([2.5] * 18 + [2.5 + rnd.random() * 1e-9, rnd.gauss(0, 1) * 1e12]), since, since + rnd.randint(1, 6))
+            for since in range(8) for _ in range(400)]
+    df = spark.createDataFrame(rows, "value double, since int, until int")
+    probs = [0.0, 0.01, 0.04, 0.5, 0.96, 1.0]
+    for few in (1, 100_000):
+        n, q = quantiles_while_live(df, range(-1, 15), probs, bins=8, few_rows=few)
+        for k, period in enumerate(range(-1, 15)):
+            live = [v for v, since, until in rows if since <= period < until]
+            assert n[k] == len(live)
+            assert np.isnan(q[k]).all() if not live else np.allclose(q[k], np.quantile(live, probs), rtol=1e-15)

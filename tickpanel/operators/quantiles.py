@@ -1,148 +1,179 @@
-"""Exact, linearly interpolated quantiles that never gather a whole group in one task.
-
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not survive a group of billions of rows. Here
-each wanted rank is first bracketed with ``percentile_approx`` (a mergeable
-sketch with a rank-error guarantee), an exact pass counts the values below
-each bracket, and only the values inside a bracket are ranked with a window.
-A bracket that misses its rank is widened to the whole group, so results
-are always exact; the accuracy is raised with the group size so that a
-bracket holds about ``max_candidates`` values at most.
-
-The q-quantile of n sorted values v_0..v_{n-1} is
-v_i + f (v_{i+1} - v_i) with i, f the integer and fractional parts of
-q (n - 1).
+"""Exact, linearly interpolated quantiles by counting, so that no task ever ranks a whole column.
+
+Values are counted in bins. The counts tell which bin holds a wanted rank, and only that bin is cut into finer bins, until the
+bins in question hold few distinct values, which are then counted one by one. Each pass is a
+grouped count that Spark combines before the shuffle; repeated values, however many, stay one row.
+
+A value may count for some periods only (the dates it belongs to, or the dates on which it was known). All periods share the
+passes, so no value is paired with every date that it counts for. What reaches the driver is bounded by bins x periods.
+
+The q-quantile of n sorted values v_0..v_{n-1} is v_i + f (v_{i+1} - v_i) with i, f the integer and
+fractional parts of q (n - 1).
 """
 
 from __future__ import annotations
 
-import math
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickpanel.operators.joins import broadcast_if_small, with_scalars
+BINS = 1024
+#: Rows in the wanted bins up to which their values are counted one by one.
+FEW_ROWS = 200_000
+#: The end of a period that lasts.
+ALWAYS = 10_000_000
+_EPOCH = dt.date(1970, 1, 1)
 
-_V = "_qv"
 
+def day_number(col: str | F.Column) -> F.Column:
+    """A date as days since 1970, as ``quantiles_while_live`` counts periods."""
+    return F.datediff(F.col(col) if isinstance(col, str) else col, F.lit(_EPOCH))
 
-def _accuracy(max_n: int, max_candidates: int) -> int:
-    need = math.ceil(8.0 * max_n / max(max_candidates, 1))
-    return int(min(max(10_000, need), 10_000_000))
+
+def quantiles_while_live(
+    values: DataFrame, periods: Sequence[int], probs: Sequence[float], bins: int = BINS, few_rows: int = FEW_ROWS
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each period, how many values count and their quantiles (NaN without values).
+
+    ``values`` has ``value`` (double; null is ignored), ``since`` and ``until``: a value counts for the periods p with
+    since <= p < until. Returns arrays of shape (periods,) and (periods, probs).
+    """
+    # Bins are equally wide on a scale that is logarithmic on both sides of zero.
+    scale = F.least(F.log1p(F.abs("value") * 1e9), F.lit(1e3)) * F.signum("value")
+    rows = values.where("value is not null").select("value", "since", "until", scale.alias("place")).persist()
+    periods = np.asarray(sorted(periods), dtype=np.int64)
+    try:
+        return _selected(rows, periods, probs, bins, few_rows)
+    finally:
+        rows.unpersist()
+
+
+def _selected(rows: DataFrame, periods: np.ndarray, probs: Sequence[float], bins: int, few_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    edges = np.linspace(-60.0, 60.0, bins)  # up to magnitudes of about 1e17; what lies beyond is in the outer bins
+    counts = _counted(rows, edges)
+    live = _live(counts, periods)
+    n = live.sum(axis=0)
+    spot = np.outer(np.maximum(n - 1, 0), probs)
+    low = np.floor(spot + 0.0).astype(np.int64)
+    rank = np.stack((low, np.minimum(low + 1, np.maximum(n - 1, 0)[:, None])), axis=-1)
+    period = np.broadcast_to(np.arange(len(periods))[:, None, None], rank.shape)[n > 0].ravel()
+    wanted = rank[n > 0].ravel()
+    found = np.zeros(len(wanted))
+    group = np.zeros(len(wanted), np.int64)  # the wide bin in which the last pass looked
+    of_bin = np.zeros(len(live), np.int64)
+    while len(wanted):
+        # Find the bin of each wanted rank, and the rank within that bin.
+        chosen = np.empty(len(wanted), np.int64)
+        for g in np.unique(group):
+            members, mine = np.flatnonzero(of_bin == g), np.flatnonzero(group == g)
+            upto = np.cumsum(live[members], axis=0)
+            for k in mine:
+                column = upto[:, period[k]]
+                at = np.searchsorted(column, wanted[k], side="right")
+                chosen[k] = members[at]
+                wanted[k] -= column[at - 1] if at else 0
+        needed = np.unique(chosen)
+        inside = counts[counts["bin"].isin(needed)].groupby("bin").agg(n=("n", "sum"), lo=("lo", "min"), hi=("hi", "max")).reindex(needed)
+        lo, hi = inside["lo"].to_numpy(), inside["hi"].to_numpy()
+        rows = _within(rows, lo, hi)
+        if inside["n"].sum() <= few_rows or (lo == hi).all():
+            single = rows.groupBy("place", "value", "since", "until").agg(F.count("*").alias("n")).toPandas()
+            single["bin"] = np.searchsorted(lo, single["place"].to_numpy(), side="right") - 1
+            for b in needed:
+                part = single[single["bin"] == np.searchsorted(needed, b)].sort_values("value")
+                values, number = np.unique(part["value"].to_numpy(), return_inverse=True)
+                upto = np.cumsum(_live(part.assign(bin=number), periods), axis=0)
+                for k in np.flatnonzero(chosen == b):
+                    found[k] = values[np.searchsorted(upto[:, period[k]], wanted[k], side="right")]
+            break
+        share = max(2, bins // len(needed))
+        cuts = [np.unique(np.linspace(a, b, share + 1)[1:]) if a < b else np.array([]) for a, b in zip(lo, hi, strict=True)]
+        edges = np.unique(np.concatenate((lo, *cuts)))
+        counts = _counted(rows, edges)
+        live = _live(counts, periods)
+        group = np.searchsorted(needed, chosen)
+        start = np.full(len(live), np.inf)
+        np.minimum.at(start, counts["bin"].to_numpy(), counts["lo"].to_numpy())
+        of_bin = np.where(np.isinf(start), -1, np.searchsorted(lo, np.where(np.isinf(start), 0, start), side="right") - 1)
+    out = np.full((len(periods), len(probs)), np.nan)
+    pairs = found.reshape(-1, len(probs), 2)
+    share = (spot - low)[n > 0]
+    out[n > 0] = pairs[..., 0] + np.where(share > 0, share * (pairs[..., 1] - pairs[..., 0]), 0.0)
+    return n, out
+
+
+def _counted(rows: DataFrame, edges: np.ndarray):
+    """How many values of each lifetime lie in each bin, and the bin's least and largest place."""
+    splits = [-np.inf, *edges.tolist(), np.inf]
+    binned = Bucketizer(splits=splits, inputCol="place", outputCol="bin", handleInvalid="keep").transform(rows)
+    found = binned.groupBy(F.col("bin").cast("int").alias("bin"), "since", "until").agg(F.count("*").alias("n"), F.min("place").alias("lo"), F.max("place").alias("hi"))
+    return found.toPandas()
+
+
+def _live(counts, periods: np.ndarray) -> np.ndarray:
+    """Values that count, by bin and period."""
+    change = np.zeros((int(counts["bin"].max()) + 1 if len(counts) else 1, len(periods) + 1), np.int64)
+    for column, sign in (("since", 1), ("until", -1)):
+        at = np.searchsorted(periods, counts[column].to_numpy(dtype=np.int64))
+        np.add.at(change, (counts["bin"].to_numpy(dtype=np.int64), at), sign * counts["n"].to_numpy(dtype=np.int64))
+    return np.cumsum(change, axis=1)[:, :-1]
+
+
+def _within(rows: DataFrame, lo: np.ndarray, hi: np.ndarray) -> DataFrame:
+    """The rows in any of the ranges, which are in order and don't overlap."""
+    bounds = F.array(*(F.struct(F.lit(float(a)).alias("lo"), F.lit(float(b)).alias("hi")) for a, b in zip(lo, hi, strict=True)))
+    near = (F.col("place") >= float(lo[0])) & (F.col("place") <= float(hi[-1]))
+    return rows.where(near & F.exists(bounds, lambda r: (F.col("place") >= r["lo"]) & (F.col("place") <= r["hi"])))
 
 
 def exact_quantiles(
-    values: DataFrame,
-    value_col: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    group_cols: Sequence[str] = (),
-    max_candidates: int = 1_000_000,
+    values: DataFrame, value_col: str, probs: Sequence[float], names: Sequence[str], group_cols: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group with ``n_values`` and one column per probability.
+    """One row per date, or one for all, with ``n_values`` and one column per probability.
 
-    Null values are ignored; a group without values gets no row (callers
-    left-join their group list to keep such groups with null bounds).
+    ``group_cols`` is empty or names one date column. Null values are ignored; a date without values
+    gets no row.
     """
-    groups = list(group_cols)
-    # The values are read by several passes below; keep them after the first.
-    v = values.select(*groups, F.col(value_col).cast("double").alias(_V)).where(F.col(_V).isNotNull()).cache()
-    spark = values.sparkSession
-
-    sizes = v.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_values"))
-    max_n = sizes.agg(F.max("n_values")).first()[0]
-    if not max_n:
-        schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in v.schema.fields if f.name in groups])
-        extra = ", ".join(["n_values bigint"] + [f"`{n}` double" for n in names])
-        return spark.createDataFrame([], f"{schema + ', ' if schema else ''}{extra}")
-
-    acc = _accuracy(max_n, max_candidates)
-    delta = 2.0 / acc
-    edges = []
-    for q in probs:
-        edges += [max(0.0, q - delta), min(1.0, q + delta)]
-    approx = v.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.percentile_approx(_V, F.array(*[F.lit(e) for e in edges]), acc).alias("_edges"),
-    )
-    bounds = approx.select(
-        *groups,
-        "n_values",
-        *[F.col("_edges")[2 * j].alias(f"_lo{j}") for j in range(len(probs))],
-        *[F.col("_edges")[2 * j + 1].alias(f"_hi{j}") for j in range(len(probs))],
-    )
-    for j, q in enumerate(probs):
-        pos = F.lit(q) * (F.col("n_values") - 1)
-        bounds = bounds.withColumn(f"_r0{j}", F.floor(pos)).withColumn(f"_f{j}", pos - F.floor(pos))
-        bounds = bounds.withColumn(f"_r1{j}", F.least(F.col(f"_r0{j}") + 1, F.col("n_values") - 1))
-
-    def counted(b: DataFrame) -> DataFrame:
-        joined = v.join(broadcast_if_small(b), groups, "inner") if groups else with_scalars(v, b)
-        aggs = []
-        for j in range(len(probs)):
-            lo, hi = F.col(f"_lo{j}"), F.col(f"_hi{j}")
-            aggs += [
-                F.count_if(F.col(_V) < lo).alias(f"_below{j}"),
-                F.count_if((F.col(_V) >= lo) & (F.col(_V) <= hi)).alias(f"_in{j}"),
-            ]
-        c = joined.groupBy(*groups).agg(*aggs)
-        return b.join(c, groups, "inner") if groups else with_scalars(b, c)
-
-    checked = counted(bounds)
-    ok = F.lit(True)
-    for j in range(len(probs)):
-        ok = ok & (F.col(f"_below{j}") <= F.col(f"_r0{j}")) & (
-            F.col(f"_below{j}") + F.col(f"_in{j}") >= F.col(f"_r1{j}") + 1
-        )
-    checked = checked.withColumn("_ok", ok).cache()
-    if checked.where(~F.col("_ok")).limit(1).count() > 0:
-        # Widen the failed groups' brackets to everything they hold.
-        wide = checked.where(~F.col("_ok")).select(*groups, "n_values", *[
-            c for j in range(len(probs)) for c in (F.lit(-math.inf).alias(f"_lo{j}"), F.lit(math.inf).alias(f"_hi{j}"))
-        ], *[c for j in range(len(probs)) for c in (f"_r0{j}", f"_f{j}", f"_r1{j}")])
-        kept = checked.where(F.col("_ok")).select(*wide.columns)
-        checked = counted(kept.unionByName(wide)).cache()
-
-    # Rank the candidates inside each bracket and read off the two order statistics.
-    parts = []
-    for j in range(len(probs)):
-        b = checked.select(*groups, F.col(f"_lo{j}").alias("_lo"), F.col(f"_hi{j}").alias("_hi"),
-                           F.col(f"_below{j}").alias("_below"), F.col(f"_r0{j}").alias("_r0"),
-                           F.col(f"_r1{j}").alias("_r1"), F.lit(j).alias("_j"))
-        joined = v.join(broadcast_if_small(b), groups, "inner") if groups else with_scalars(v, b)
-        parts.append(joined.where((F.col(_V) >= F.col("_lo")) & (F.col(_V) <= F.col("_hi"))))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    w = Window.partitionBy(*groups, "_j").orderBy(_V)
-    ranked = cand.withColumn("_rank", F.col("_below") + F.row_number().over(w) - 1)
-    picked = ranked.where((F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1")))
-    stats = picked.groupBy(*groups).agg(
-        *[F.max(F.when((F.col("_j") == j) & (F.col("_rank") == F.col("_r0")), F.col(_V))).alias(f"_v0{j}")
-          for j in range(len(probs))],
-        *[F.max(F.when((F.col("_j") == j) & (F.col("_rank") == F.col("_r1")), F.col(_V))).alias(f"_v1{j}")
-          for j in range(len(probs))],
-    )
-    base = checked.select(*groups, "n_values", *[f"_f{j}" for j in range(len(probs))])
-    out = base.join(stats, groups, "left") if groups else with_scalars(base, stats)
-    return out.select(
-        *groups,
-        "n_values",
-        *[
-            (F.col(f"_v0{j}") + F.col(f"_f{j}") * (F.col(f"_v1{j}") - F.col(f"_v0{j}"))).alias(name)
-            for j, name in enumerate(names)
-        ],
-    )
-
-
-def clip_bounds(values: DataFrame, value_col: str, low: float, high: float, max_candidates: int = 1_000_000) -> DataFrame:
+    date_col = group_cols[0] if group_cols else None
+    day = day_number(date_col) if date_col else F.lit(0)
+    rows = values.select(F.col(value_col).cast("double").alias("value"), day.alias("since"), (day + 1).alias("until"))
+    periods = [r[0] for r in rows.where("value is not null").select("since").distinct().collect()] if date_col else [0]
+    n, q = quantiles_while_live(rows, periods, probs)
+    return _table(values, sorted(periods), n, q, names, date_col, [k for k in range(len(periods)) if n[k]])
+
+
+def expanding_quantiles(values: DataFrame, date_col: str, value_col: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """For each date, exact quantiles of the values of strictly earlier dates.
+
+    One row per date of ``values`` with ``n_values`` (the count of earlier non-null values) and one column
+    per probability, null when there are none.
+    """
+    day = day_number(date_col)
+    periods = sorted(r[0] for r in values.select(day).distinct().collect())
+    rows = values.select(F.col(value_col).cast("double").alias("value"), (day + 1).alias("since"), F.lit(ALWAYS).alias("until"))
+    n, q = quantiles_while_live(rows, periods, probs)
+    return _table(values, periods, n, q, names, date_col, range(len(periods)))
+
+
+def _table(values: DataFrame, periods: list[int], n: np.ndarray, q: np.ndarray, names: Sequence[str], date_col: str | None, keep) -> DataFrame:
+    rows = []
+    for k in keep:
+        day = [_EPOCH + dt.timedelta(days=periods[k])] if date_col else []
+        rows.append((*day, int(n[k]), *(None if np.isnan(x) else float(x) for x in q[k])))
+    columns = ([f"`{date_col}` date"] if date_col else []) + ["n_values bigint"] + [f"`{name}` double" for name in names]
+    return values.sparkSession.createDataFrame(rows, ", ".join(columns))
+
+
+def clip_bounds(values: DataFrame, value_col: str, low: float, high: float) -> DataFrame:
     """One row: exact ``lo`` and ``hi`` quantiles of a column, and the count of its non-null values."""
-    q = exact_quantiles(values, value_col, [low, high], ["lo", "hi"], (), max_candidates)
-    spark = values.sparkSession
-    rows = q.select("lo", "hi", "n_values").collect()
-    lo, hi, n = (rows[0]["lo"], rows[0]["hi"], rows[0]["n_values"]) if rows else (None, None, 0)
-    return spark.createDataFrame([(lo, hi, int(n or 0))], "lo double, hi double, n_values bigint")
+    rows = values.select(F.col(value_col).cast("double").alias("value"), F.lit(0).alias("since"), F.lit(1).alias("until"))
+    n, q = quantiles_while_live(rows, [0], [low, high])
+    lo, hi = (None if np.isnan(x) else float(x) for x in q[0])
+    return values.sparkSession.createDataFrame([(lo, hi, int(n[0]))], "lo double, hi double, n_values bigint")
 
 
 def clip(col: str | F.Column, lo: str | F.Column, hi: str | F.Column) -> F.Column:
@@ -151,97 +182,3 @@ def clip(col: str | F.Column, lo: str | F.Column, hi: str | F.Column) -> F.Colum
     lo_c = F.col(lo) if isinstance(lo, str) else lo
     hi_c = F.col(hi) if isinstance(hi, str) else hi
     return F.when(x.isNotNull(), F.least(F.greatest(x, lo_c), hi_c))
-
-
-def _tail_grid(tail: float = 0.05, per_tail: int = 1000, middle: int = 50) -> list[float]:
-    """Probabilities for cut points: dense in both tails, sparse in between."""
-    lo = [tail * k / per_tail for k in range(1, per_tail + 1)]
-    mid = [tail + (1 - 2 * tail) * k / middle for k in range(1, middle)]
-    hi = [1 - tail + tail * k / per_tail for k in range(0, per_tail)]
-    return sorted(set(lo + mid + hi))
-
-
-def expanding_quantiles(
-    values: DataFrame,
-    date_col: str,
-    value_col: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-) -> DataFrame:
-    """For each date, exact interpolated quantiles of the values of strictly earlier dates.
-
-    One row per date of ``values`` with ``n_values`` (the count of earlier
-    non-null values) and one column per probability, null when there are
-    none. No value is paired with every later date:
-
-    1. the values are cut into bins at global approximate quantiles, fine in
-       the tails where winsorising bounds lie;
-    2. a per-(date, bin) count table, bounded by dates x bins, goes to the
-       driver, where exclusive prefix sums over dates and bins give each
-       date the bin holding each rank it needs and the count below that bin;
-    3. only the earlier values inside those bins are ranked exactly, with a
-       window per (date, bin).
-    """
-    from pyspark.ml.feature import Bucketizer
-    import numpy as np
-
-    spark = values.sparkSession
-    all_dates = values.select(F.col(date_col).alias("_d")).distinct()
-    v = values.select(F.col(date_col).alias("_d"), F.col(value_col).cast("double").alias(_V)) \
-        .where(F.col(_V).isNotNull()).cache()
-    # The calendar (one row per date) comes to the driver to lay out the prefix sums.
-    dates = sorted(r[0] for r in all_dates.collect())
-    out_schema = f"{date_col} date, n_values bigint, " + ", ".join(f"`{n}` double" for n in names)
-    if not dates:
-        return spark.createDataFrame([], out_schema)
-    finite = F.when(~F.isnan(_V) & (F.abs(F.col(_V)) != F.lit(math.inf)), F.col(_V))
-    row = v.agg(F.percentile_approx(finite, _tail_grid(), 100_000).alias("c")).first()
-    cuts = sorted({float(c) for c in (row["c"] or []) if c is not None}) or [0.0]
-    binner = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=_V, outputCol="_bin", handleInvalid="keep")
-    vb = binner.transform(v).withColumn("_bin", F.col("_bin").cast("int")).cache()
-    n_bins = len(cuts) + 2  # the last bin holds NaN
-
-    hist = vb.groupBy("_d", "_bin").count().toPandas()
-    index = {d: i for i, d in enumerate(dates)}
-    H = np.zeros((len(dates), n_bins), dtype=np.int64)
-    if len(hist):
-        H[hist["_d"].map(index).to_numpy(), hist["_bin"].to_numpy()] = hist["count"].to_numpy()
-    before = np.cumsum(H, axis=0) - H  # counts of strictly earlier dates, per bin
-    needed, frac = [], {}
-    for i, d in enumerate(dates):
-        c = np.cumsum(before[i])
-        n = int(c[-1])
-        if n == 0:
-            continue
-        for j, q in enumerate(probs):
-            pos = q * (n - 1)
-            r0 = int(math.floor(pos))
-            r1 = min(r0 + 1, n - 1)
-            frac[(d, j)] = (pos - r0, r0, r1)
-            for r in {r0, r1}:
-                b = int(np.searchsorted(c, r, side="right"))
-                needed.append((d, b, int(c[b] - before[i][b]), r))
-    n_before = {d: int(before[i].sum()) for i, d in enumerate(dates)}
-    base = spark.createDataFrame([(d, n_before[d]) for d in dates], f"{date_col} date, n_values bigint")
-    if not needed:
-        return base.select(date_col, "n_values", *[F.lit(None).cast("double").alias(n) for n in names])
-
-    need = spark.createDataFrame(needed, "_t date, _nb int, _below long, _rank long")
-    cells = broadcast_if_small(need.select("_t", "_nb", "_below").distinct())
-    cand = vb.join(cells, (F.col("_bin") == F.col("_nb")) & (F.col("_d") < F.col("_t")))
-    w = Window.partitionBy("_t", "_nb").orderBy(_V)
-    ranked = cand.select("_t", "_nb", _V, (F.col("_below") + F.row_number().over(w) - 1).alias("_rank"))
-    picked = ranked.join(broadcast_if_small(need.select("_t", "_rank").distinct()), ["_t", "_rank"], "left_semi")
-    got = {(r["_t"], int(r["_rank"])): float(r[_V]) for r in picked.collect()}
-    rows = []
-    for d in dates:
-        vals = []
-        for j in range(len(probs)):
-            if (d, j) not in frac:
-                vals.append(None)
-                continue
-            f, r0, r1 = frac[(d, j)]
-            v0, v1 = got[(d, r0)], got[(d, r1)]
-            vals.append(v0 + f * (v1 - v0))
-        rows.append((d, n_before[d], *vals))
-    return spark.createDataFrame(rows, out_schema)

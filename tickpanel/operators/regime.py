@@ -10,6 +10,7 @@ throughout and exact ties go to the lower state number.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -67,7 +68,7 @@ def viterbi(x: np.ndarray, start, trans, mean, var) -> tuple[np.ndarray, np.ndar
     return path, np.argmax(delta, axis=1)
 
 
-def _series_with_models(series: DataFrame, models: DataFrame) -> DataFrame:
+def _series_with_models(series: DataFrame, models: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The day-grain series once per model, each row carrying its model's parameters.
 
     The model ids (parameters, a handful of rows) are listed on the driver;
@@ -75,6 +76,7 @@ def _series_with_models(series: DataFrame, models: DataFrame) -> DataFrame:
     """
     ids = [int(r[0]) for r in models.select("model_id").distinct().collect()]
     per_model = series.select(
+        *keys,
         "trade_date",
         F.col("market_return").cast("double").alias("m"),
         F.explode(F.array(*[F.lit(i).cast("long") for i in ids]) if ids else F.array().cast("array<bigint>"))
@@ -109,6 +111,21 @@ def regime_decode(series: DataFrame, models: DataFrame, causal: bool = False) ->
     )
 
 
+def latest_regimes(series: DataFrame, models: DataFrame) -> DataFrame:
+    """(build, regime): the regime of the last date of each build's own market series, by majority over the models.
+
+    ``series`` has ``build``, ``trade_date`` and ``market_return``. One group holds one build's series under one model.
+    """
+
+    def decode(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("trade_date")
+        path, _ = viterbi(pdf["m"].to_numpy(dtype=float), *_params(pdf.iloc[0]))
+        return pdf[["build", "model_id"]].tail(1).assign(state=int(path[-1]))
+
+    states = _series_with_models(series, models, ["build"]).groupBy("build", "model_id").applyInPandas(decode, "build date, model_id long, state int")
+    return regime_vote(states.withColumnRenamed("build", "trade_date")).select(F.col("trade_date").alias("build"), "regime")
+
+
 def regime_vote(states: DataFrame) -> DataFrame:
     """Per date, the state given by most models (ties to the smallest) and how many gave it."""
     counts = states.groupBy("trade_date", "state").agg(F.count(F.lit(1)).alias("n"))

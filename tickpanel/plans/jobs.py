@@ -458,6 +458,13 @@ def build_feature_table(spark: SparkSession, tables_dir: str, start=None, end=No
     return sinks.read_feature_days(spark, out)
 
 
+def replay_daily_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature rows as each day's own build would have written them, from the files delivered by that day."""
+    from tickpanel.plans.replay import replay_builds
+
+    return replay_builds(_bars(spark, tables_dir), _daily(spark, tables_dir), st.read_table(spark, tables_dir, "regime_models"))
+
+
 def score_feature_table(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Mode 2 over trade dates [start, end]: score, report weighted R², write and return the predictions."""
     from tickpanel.plans import modes
