@@ -200,3 +200,27 @@ def cutoff_snapshot(enriched: DataFrame, cutoff: str = DEFAULT.cutoff) -> DataFr
     return enriched.where(F.col("micros") == F.lit(cut)).select(
         "id", "trade_date", "cum_return_resid", "cum_volume", "est_vol", "mdv_63"
     )
+
+
+def regrid(bars_clean: DataFrame, first: str = "09:45:00", step_minutes: int = 15, points: int = 26) -> DataFrame:
+    """Each instrument-day on a fixed grid of times: the last known values at each grid time.
+
+    Returns ``points`` rows for every (id, trade_date) with a bar: ``bar_time``, the latest non-null ``cum_return_resid`` and ``cum_volume`` of the
+    day up to that time (found apart from each other; null if there is none yet) and ``n_bars``, the bars since the grid time before. Later bars
+    reach no row. Bars are reduced to one row per grid interval before they meet, so a busy day is never in one task.
+    """
+    start, step = cutoff_micros(first), step_minutes * 60_000_000
+    slot = F.greatest(F.ceil((F.col("micros") - F.lit(start)) / F.lit(step)), F.lit(0)).cast("int")
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("micros"))).alias(c) for c in ("cum_return_resid", "cum_volume")]
+    cells = bars_clean.groupBy(*KEY, F.least(slot, F.lit(points)).alias("slot")).agg(*latest, F.count("*").alias("n_bars"))
+    days = cells.groupBy(*KEY).agg(F.map_from_entries(F.collect_list(F.struct("slot", F.struct("cum_return_resid", "cum_volume", "n_bars")))).alias("cells"))
+    grid = days.select(*KEY, "cells", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("slot"))
+    grid = grid.select(*KEY, "slot", F.try_element_at("cells", F.col("slot")).alias("cell"))
+    upto = Window.partitionBy(*KEY).orderBy("slot")
+    seconds = F.lit(start // 1_000_000) + F.col("slot") * (step // 1_000_000)
+    time = F.format_string("%02d:%02d:%02d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60)
+    return grid.select(
+        *KEY, time.alias("bar_time"),
+        *(F.last(f"cell.{c}", ignorenulls=True).over(upto).alias(c) for c in ("cum_return_resid", "cum_volume")),
+        F.coalesce("cell.n_bars", F.lit(0)).cast("long").alias("n_bars"),
+    )

@@ -8,19 +8,16 @@ a row's score is the sum of the leaves it reaches, one per tree. A split
 whose chosen child is missing from the table ends that tree's path, and the
 tree then adds nothing to the score.
 
-The node table is model parameters, not data: it is collected once, after
-a size check. Two evaluation paths give the same scores:
-
-* small ensembles become one SQL ``CASE`` expression, evaluated in the JVM
-  inside whole-stage code generation;
-* larger ones (whose generated code would pass the JVM's method size limit)
-  are flattened into node arrays shipped with the task, and each Arrow batch
-  is pushed down all trees at once with vectorised NumPy (``mapInPandas``).
+The node table is model parameters, not data: it is read once on the driver
+and flattened into node arrays that travel with the tasks. Each Arrow batch
+is pushed down all trees at once with vectorised NumPy (``mapInPandas``).
 """
 
 from __future__ import annotations
 
 import sys
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,20 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickpanel.functions import is_missing
 from tickpanel.functions.workers import ship_to_workers
+from tickpanel.operators.joins import with_scalars
+from tickpanel.operators.metrics import r2_statistics, r2_value
 
 ship_to_workers(sys.modules[__name__])
 
-MAX_NODES = 2_000_000
-# Ensembles up to this many nodes are compiled into a JVM expression.
-EXPRESSION_MAX_NODES = 1_000
-
-
-def load_trees(tree_nodes: DataFrame, max_nodes: int = MAX_NODES) -> dict[int, dict[int, dict]]:
-    """Collect the node table as {tree_id: {node_id: node}} after checking its size."""
-    n = tree_nodes.limit(max_nodes + 1).count()
-    if n > max_nodes:
-        raise ValueError(f"tree table has more than {max_nodes} nodes; raise max_nodes to score it")
+def load_trees(tree_nodes: DataFrame) -> dict[int, dict[int, dict]]:
+    """The node table as {tree_id: {node_id: node}}."""
     trees: dict[int, dict[int, dict]] = {}
     for r in tree_nodes.collect():
         trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = r.asDict()
@@ -62,56 +54,19 @@ def used_features(trees: dict[int, dict[int, dict]]) -> list[str]:
     return sorted(names)
 
 
-# ---------------------------------------------------------------- JVM expression
-
-
-def _sql_split(node: dict) -> str:
-    x = f"CAST(`{node['feature']}` AS DOUBLE)"
-    missing = "true" if node["missing_left"] else "false"
-    cats = node.get("categories")
-    if cats is not None:
-        listed = ", ".join(str(int(c)) for c in cats) or "NULL"
-        test = f"coalesce(try_cast({x} AS INT) IN ({listed}), false)"
-    else:
-        test = f"{x} <= CAST({float(node['threshold'])!r} AS DOUBLE)"
-    return f"CASE WHEN {x} IS NULL OR isnan({x}) THEN {missing} ELSE {test} END"
-
-
-def _sql_tree(nodes: dict[int, dict], node_id: int | None = 0, depth: int = 0) -> str:
-    if depth > 512:
-        raise ValueError("tree deeper than 512 levels or cyclic")
-    node = nodes.get(node_id) if node_id is not None else None
-    if node is None:
-        return "CAST(0.0 AS DOUBLE)"
-    if _is_leaf(node):
-        v = node.get("value")
-        return f"CAST({float(v) if v is not None else 0.0!r} AS DOUBLE)"
-    left = _sql_tree(nodes, _child(node, "left_child"), depth + 1)
-    right = _sql_tree(nodes, _child(node, "right_child"), depth + 1)
-    return f"(CASE WHEN {_sql_split(node)} THEN {left} ELSE {right} END)"
-
-
-def score_sql(trees: dict[int, dict[int, dict]]) -> str:
-    """The ensemble as one SQL expression (sum of one ``CASE`` per tree)."""
-    parts = [_sql_tree(trees[t]) for t in sorted(trees)]
-    return " + ".join(parts) if parts else "CAST(0.0 AS DOUBLE)"
-
-
-# ---------------------------------------------------------------- vectorised batches
-
-
 class FlatEnsemble:
     """All trees as parallel node arrays with global indices."""
 
     def __init__(self, trees: dict[int, dict[int, dict]], features: list[str]):
         fidx = {f: i for i, f in enumerate(features)}
-        roots = []
+        roots, firsts = [], []
         # Index 0 is a leaf worth 0: where a path leads to a child missing
         # from the table, or a tree has no root.
         feat, thr, left, right, miss, value, cat_rows = [-1], [0.0], [0], [0], [False], [0.0], [None]
         for t in sorted(trees):
             nodes = trees[t]
             base = len(feat)
+            firsts.append(base)
             order = sorted(nodes)
             local = {nid: base + k for k, nid in enumerate(order)}
             roots.append(local.get(0, 0))
@@ -142,6 +97,7 @@ class FlatEnsemble:
         self.miss = np.asarray(miss, dtype=bool)
         self.value = np.asarray(value, dtype=np.float64)
         self.roots = np.asarray(roots, dtype=np.int64)
+        self.firsts = np.asarray(firsts, dtype=np.int64)  # where each tree's nodes begin
         self.is_cat = np.asarray([c is not None for c in cat_rows], dtype=bool)
         all_cats = [c for row in cat_rows if row for c in row]
         self.cat_lo = min(all_cats) if all_cats else 0
@@ -171,8 +127,26 @@ class FlatEnsemble:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Scores of the rows of ``x`` (rows x features, NaN for missing)."""
+        return self.leaves(x, self.roots).sum(axis=1)
+
+    def score_without_each(self, x: np.ndarray) -> np.ndarray:
+        """Scores with one feature missing (rows x features); only the trees that test the feature are redone."""
+        by_tree = self.leaves(x, self.roots)
+        out = np.repeat(by_tree.sum(axis=1)[:, None], len(self.features), axis=1)
+        owner = np.searchsorted(self.firsts, np.arange(len(self.feat)), side="right") - 1
+        for f in range(len(self.features)):
+            tested = np.unique(owner[self.feat == f])
+            gone = x.copy()
+            gone[:, f] = np.nan
+            again = by_tree.copy()
+            again[:, tested] = self.leaves(gone, self.roots[tested])
+            out[:, f] = again.sum(axis=1)
+        return out
+
+    def leaves(self, x: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The values of the leaves that each row reaches from ``roots``."""
         n_rows = x.shape[0]
-        node = np.broadcast_to(self.roots, (n_rows, len(self.roots))).copy()
+        node = np.broadcast_to(roots, (n_rows, len(roots))).copy()
         rows = np.arange(n_rows)[:, None]
         for _ in range(self.depth):
             f = self.feat[node]
@@ -195,41 +169,55 @@ class FlatEnsemble:
             goes_left = np.where(missing, self.miss[node], goes_left)
             nxt = np.where(goes_left, self.left[node], self.right[node])
             node = np.where(split, nxt, node)
-        return self.value[node].sum(axis=1)
+        return self.value[node]
+
 
+def _matrix(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
+    """The features of a batch as numbers, NaN for missing."""
+    columns = [pd.to_numeric(pdf[f], errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan) for f in features]
+    return np.column_stack(columns) if features else np.zeros((len(pdf), 0))
 
-def _batch_scorer(ensemble: FlatEnsemble, keep: list[str]):
-    features = ensemble.features
 
-    def run(batches):
+def score_rows(flat: DataFrame, tree_nodes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns of flat feature rows plus ``score``, the ensemble's sum of leaf values."""
+    trees = load_trees(tree_nodes)
+    keep = list(keep if keep is not None else flat.columns)
+    features = used_features(trees)
+    ensemble = FlatEnsemble(trees, features)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            x = np.column_stack(
-                [pd.to_numeric(pdf[f], errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan) for f in features]
-            ) if features else np.zeros((len(pdf), 0))
             out = pdf[keep].copy()
-            out["score"] = ensemble.score(x)
+            out["score"] = ensemble.score(_matrix(pdf, features))
             yield out
 
-    return run
+    cols = keep + [f for f in features if f not in keep]
+    schema = StructType([f for f in flat.select(*keep).schema.fields] + [StructField("score", DoubleType())])
+    return flat.select(*cols).mapInPandas(run, schema)
 
 
-def score_rows(
-    flat: DataFrame,
-    tree_nodes: DataFrame,
-    keep: list[str] | None = None,
-    method: str = "auto",
-) -> DataFrame:
-    """``keep`` columns of flat feature rows plus ``score``, the ensemble's sum of leaf values.
+def feature_reliance(flat: DataFrame, tree_nodes: DataFrame, names: list[str]) -> DataFrame:
+    """How much the ensemble relies on each feature: its weighted R² when that feature is missing everywhere.
 
-    ``method`` is 'expression', 'batch' or 'auto' (expression for small ensembles).
+    ``flat`` has the features, ``target`` and ``sample_weight``. Returns a row for each of ``names``: ``feature``, ``r2`` (feature missing), ``full_r2`` (none missing) and
+    ``n_splits`` (nodes that test it). Rows are scored once for all features; only sums of squares leave the tasks.
     """
     trees = load_trees(tree_nodes)
-    keep = list(keep if keep is not None else flat.columns)
-    n_nodes = sum(len(t) for t in trees.values())
-    if method == "expression" or (method == "auto" and n_nodes <= EXPRESSION_MAX_NODES):
-        return flat.select(*keep, F.expr(score_sql(trees)).alias("score"))
     features = used_features(trees)
     ensemble = FlatEnsemble(trees, features)
-    cols = keep + [f for f in features if f not in keep]
-    schema = StructType([f for f in flat.select(*keep).schema.fields] + [StructField("score", DoubleType())])
-    return flat.select(*cols).mapInPandas(_batch_scorer(ensemble, keep), schema)
+
+    def squares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x, y, w = _matrix(pdf, features), pdf["target"].to_numpy(), pdf["sample_weight"].to_numpy()
+            scores = np.column_stack((ensemble.score(x), ensemble.score_without_each(x)))
+            yield pd.DataFrame({"feature": ["", *features], "ss_res": w @ (y[:, None] - scores) ** 2})
+
+    usable = flat.where(~is_missing("target") & ~is_missing("sample_weight")).select(*{*features, "target", "sample_weight"})
+    residual = usable.mapInPandas(squares, "feature string, ss_res double").groupBy("feature").agg(F.sum("ss_res").alias("ss_res"))
+    found = {r["feature"]: r["ss_res"] for r in residual.collect()}
+    splits = Counter(n["feature"] for t in trees.values() for n in t.values() if not _is_leaf(n))
+    rows = [(n, found.get(n, found.get("")), found.get(""), splits[n]) for n in names]
+    each = flat.sparkSession.createDataFrame(rows, "feature string, ss_res double, full_res double, n_splits long")
+    total = r2_statistics(flat.withColumn("score", F.lit(0.0)), "target", "score", "sample_weight").drop("ss_res")
+    each = with_scalars(each, total).withColumn("r2", r2_value())
+    return each.withColumn("ss_res", F.col("full_res")).select("feature", "r2", r2_value().alias("full_r2"), "n_splits")

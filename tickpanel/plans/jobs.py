@@ -14,7 +14,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpanel.config import DEFAULT, lag_cols
+from tickpanel.config import DEFAULT, feature_cols, lag_cols
+from tickpanel.functions import bar_file_date
 from tickpanel.operators import approx as oa
 from tickpanel.operators import bars as ob
 from tickpanel.operators import features as of
@@ -25,6 +26,9 @@ from tickpanel.operators import standardize as ost
 from tickpanel.operators.joins import broadcast_if_small
 from tickpanel.operators.metrics import weighted_r2
 from tickpanel.operators.quantiles import clip_bounds, exact_quantiles
+from tickpanel.operators import trees
+from tickpanel.operators.ranks import feature_drift, signal_by_date
+from tickpanel.operators.revisions import compare_builds
 from tickpanel.operators.trees import score_rows
 from tickpanel.plans import feature_build as pl
 from tickpanel.sources import tables as st
@@ -91,6 +95,11 @@ def cutoff_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ob.cutoff_snapshot(e)
 
 
+def regrid_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every instrument-day on the 15-minute grid from 09:45 to 16:00, with the values last known at each time."""
+    return ob.regrid(ob.distinct_bars(_bars(spark, tables_dir)))
+
+
 def session_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last known cumulative return at or before 15:30 and after it, with flags, per instrument-day."""
     clean = ob.distinct_bars(_bars(spark, tables_dir))
@@ -262,8 +271,7 @@ def fit_regime_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trees = st.read_table(spark, tables_dir, "tree_nodes")
-    return pl.score_features(_features(spark, tables_dir), trees)
+    return pl.score_features(_features(spark, tables_dir), st.read_table(spark, tables_dir, "tree_nodes"))
 
 
 def score_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,9 +282,8 @@ def score_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _scored_for_r2(spark: SparkSession, tables_dir: str) -> DataFrame:
     # R² reads the scores twice (weighted mean, then sums of squares): score once.
     keep = ["trade_date", "regime", "sample_weight", "target"]
-    trees = st.read_table(spark, tables_dir, "tree_nodes")
     f = _features(spark, tables_dir).withColumn("regime", st.regime_as_int("regime"))
-    return cut_lineage(score_rows(f, trees, keep=keep))
+    return cut_lineage(score_rows(f, st.read_table(spark, tables_dir, "tree_nodes"), keep=keep))
 
 
 def weighted_r2_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,9 +301,36 @@ def r2_by_regime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighted_r2(_scored_for_r2(spark, tables_dir), group_cols=["regime"])
 
 
+def signal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, the rank correlation of tree scores and targets, and the spread between the best and worst tenth."""
+    return signal_by_date(_scored(spark, tables_dir).select("trade_date", "score", "target"))
+
+
+def feature_reliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feature, the weighted R² of the tree scores when that feature is missing everywhere."""
+    f = _features(spark, tables_dir).withColumn("regime", st.regime_as_int("regime"))
+    return trees.feature_reliance(f, st.read_table(spark, tables_dir, "tree_nodes"), feature_cols())
+
+
 # ---------------------------------------------------------------- stored feature table
 
 
+def feature_drift_report(spark: SparkSession, tables_dir: str, recent_dates: int = 5) -> DataFrame:
+    """Per feature, how far the latest dates' values have moved from the earlier ones."""
+    return feature_drift(_features(spark, tables_dir), recent_dates)
+
+
+def feature_revision_report(spark: SparkSession, tables_dir: str, old_end=None) -> DataFrame:
+    """What a build over all files changes against one over the files up to ``old_end`` (default: the sixth-latest file date)."""
+    from tickpanel.plans import modes
+
+    if old_end is None:
+        dates = _bars(spark, tables_dir).select(bar_file_date("file_name").alias("d")).where("d is not null").distinct()
+        old_end = min(r["d"] for r in dates.orderBy(F.desc("d")).limit(6).collect())
+    old, new = (pl.flat_features(modes.build_table(spark, tables_dir, end=end)) for end in (old_end, None))
+    return compare_builds(old, new)
+
+
 def feature_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per date and value column of the stored table, how many values are missing."""
     return oq.feature_null_profile(_features(spark, tables_dir))
@@ -531,10 +565,10 @@ def train_return_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickpanel.plans import training
     from tickpanel.sources.workspace import run_dir
 
-    trees, rep = training.train_return_trees(_features(spark, tables_dir))
+    nodes, rep = training.train_return_trees(_features(spark, tables_dir))
     print(rep)
     out = run_dir(spark, "trees")
-    trees.write.parquet(out)
+    nodes.write.parquet(out)
     return spark.read.parquet(out)
 
 
