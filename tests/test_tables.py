@@ -60,8 +60,8 @@ def test_written_table_has_the_stored_column_order(spark, built):
 @pytest.mark.parametrize("stop", ["panel", "target", "rolling", "table", "publish"])
 def test_resumed_build_equals_one_run(spark, tables, built, stop):
     out = run_dir(spark, "resume-test")
-    assert resume_build(spark, tables, out, stop_after=stop, dates_per_step=8) is False
-    while not resume_build(spark, tables, out, dates_per_step=8):
+    assert resume_build(spark, tables, out, stop_after=stop) is False
+    while not resume_build(spark, tables, out):
         pass
     assert resume_build(spark, tables, out) is True
     assert_same(sinks.read_feature_days(spark, out), built.toPandas(), KEY)
@@ -77,6 +77,24 @@ def test_resume_leaves_other_dates(spark, tables, built):
     assert_same(after, before, KEY)
 
 
+def test_resumed_build_follows_its_input(spark, tables, tmp_path):
+    """A delivery added after completion changes the table; while that build runs, readers see the whole old one."""
+    source, out = str(tmp_path / "tables"), run_dir(spark, "resume-input")
+    for name in ("bars", "daily_risk", "regime_models"):
+        late = F.col("file_name") >= ("2024-03" if name == "bars" else "RSKD202403") if name != "regime_models" else F.lit(False)
+        st.read_table(spark, tables, name).where(~late).write.parquet(f"{source}/{name}.parquet")
+    assert resume_build(spark, source, out)
+    first = sinks.read_feature_days(spark, out).toPandas()
+    more = st.read_table(spark, tables, "bars").where("file_name between '2024-03' and '2024-03-08.csv'")
+    more.write.mode("append").parquet(f"{source}/bars.parquet")
+    assert resume_build(spark, source, out, stop_after="table") is False
+    assert_same(sinks.read_feature_days(spark, out), first, KEY)
+    assert resume_build(spark, source, out)
+    expected = modes.build_table(spark, source)
+    assert expected.count() > len(first)
+    assert_same(sinks.read_feature_days(spark, out), expected.toPandas(), KEY)
+
+
 def test_write_replaces_only_given_dates(spark, tables):
     stored = st.scan_feature_days(st.read_table(spark, tables, "feature_rows"))
     out = run_dir(spark, "write-test")

@@ -1,8 +1,10 @@
 """Command line: ``python -m tickpanel build|score|build-csv|score-csv ...``.
 
-build  -i TABLES -o OUTPUT -s START -e END
+build  -i TABLES -o OUTPUT -s START -e END [--resume]
        Build the feature table from the bar and daily risk files of TABLES
        whose name date lies in [START, END] and write it to OUTPUT by date.
+       With --resume, in stages: after a stop the same command goes on from
+       the last finished one, and OUTPUT changes in one step at the end.
 score  -i FEATURES -p TREES -o OUTPUT -s START -e END [--single-file]
        Score the stored feature rows with trade_date in [START, END], print
        the weighted R² and write the predictions to OUTPUT as CSV.
@@ -12,7 +14,7 @@ build-csv  -i FOLDER -m MODELS -o OUTPUT -s START -e END
 score-csv  -i FEATURES -p TREES -o OUTPUT -s START -e END
        As score, from the files that build-csv writes.
 
-Dates are YYYY-MM-DD; every option shown is required.
+Dates are YYYY-MM-DD; every option shown without brackets is required.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tickpanel.plans import modes
+from tickpanel.plans.resume import resume_build
 from tickpanel.sources.tables import parse_day
 
 
@@ -47,6 +50,7 @@ def parser() -> argparse.ArgumentParser:
         q.add_argument("-e", "--end", required=True, type=_day)
     for q in (s, sc):
         q.add_argument("-p", "--trees", required=True, help="tree table (Parquet)")
+    b.add_argument("--resume", action="store_true", help="build in stages, going on after a stop")
     bc.add_argument("-m", "--models", required=True, help="regime model table (Parquet)")
     s.add_argument("--single-file", action="store_true", help="write the predictions as one file")
     return p
@@ -57,7 +61,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.start > args.end:
         raise SystemExit("start must not be after end")
     spark = SparkSession.builder.appName(f"tickpanel-{args.mode}").getOrCreate()
-    if args.mode == "build":
+    if args.mode == "build" and args.resume:
+        resume_build(spark, args.input, args.output, args.start, args.end)
+        print(f"feature table complete in {args.output}")
+    elif args.mode == "build":
         modes.build(spark, args.input, args.output, args.start, args.end)
         print(f"feature table written to {args.output}")
     elif args.mode == "build-csv":

@@ -22,7 +22,7 @@ from tickpanel.functions import bar_file_date, cutoff_micros, daily_file_date, f
 from tickpanel.functions.workers import ship_to_workers
 from tickpanel.operators import bars as ob
 from tickpanel.operators.sessions import session_marks
-from tickpanel.sources.workspace import cut_lineage
+from tickpanel.sources.workspace import stored
 
 ship_to_workers(sys.modules[__name__])
 
@@ -46,7 +46,7 @@ def bar_views(bars: DataFrame) -> DataFrame:
 
 def known_days(bars: DataFrame, daily: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Per instrument, day and delivery: session marks with the day's last ticks, or the risk values delivered."""
-    clean = cut_lineage(ob.distinct_bars(bar_views(bars)))
+    clean = stored(ob.distinct_bars(bar_views(bars)), "bar-views")
     side = (F.col("micros") > F.lit(cutoff_micros(cfg.cutoff))).alias("late")
     latest = Window.partitionBy("id", "trade_date", "late").orderBy(F.desc("micros"))
     ticks = ob.tick_values(clean, cfg.slice_seconds).select("id", "trade_date", "micros", "tick_return", "tick_volume", side)

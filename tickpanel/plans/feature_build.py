@@ -14,9 +14,9 @@ Feature build, over bars and daily risk rows scanned by delivery date:
 5. the inner join of features, weights and targets, with the regime, and
    basis-point scaling.
 
-The day-grain marks and the rolling features are each read by several
-later steps, so they are checkpointed to the shared checkpoint folder: a
-lost executor then recomputes from there instead of from the raw bars.
+The clean bars, the day-grain marks and the rolling features are each read by several
+later steps, so they are stored in the shared checkpoint folder: the raw bars are read once, and a
+lost executor recomputes from there.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from tickpanel.operators.metrics import weighted_r2
 from tickpanel.operators.quantiles import clip, clip_bounds
 from tickpanel.operators.trees import score_rows
 from tickpanel.sources.tables import to_flat
-from tickpanel.sources.workspace import cut_lineage
+from tickpanel.sources.workspace import cut_lineage, stored
 
 KEY = ["id", "trade_date"]
 
@@ -50,8 +50,11 @@ class DayPanel:
     forward: DataFrame  # closing rows with raw and normalised targets
 
 
-def day_panel(bars: DataFrame, daily: DataFrame, cfg: PanelConfig = DEFAULT, checkpoint: bool = True) -> DayPanel:
+def day_panel(bars: DataFrame, daily: DataFrame, cfg: PanelConfig = DEFAULT, checkpoint: bool = True, with_ticks: bool = False) -> DayPanel:
+    """The day-grain steps. ``with_ticks`` stores the clean bars, so that later tick features don't read the raw ones again."""
     clean = ob.distinct_bars(bars)
+    if with_ticks:
+        clean = stored(clean, "clean-bars")
     risk = ob.risk_values(daily)
     marks = os_.session_marks(clean, cfg.cutoff)
     day = os_.daily_first_values(marks, risk)
@@ -93,7 +96,7 @@ def build_features(
 
     Columns: id, trade_date, ret_d, ret_t, vol_t, regime, sample_weight, target.
     """
-    panel = day_panel(bars, daily, cfg)
+    panel = day_panel(bars, daily, cfg, with_ticks=True)
     target = clipped_target(panel.forward, cfg)
     rolling = cut_lineage(rolling_features(panel, target, cfg))
     weights = of.sample_weights(panel.day)

@@ -32,7 +32,7 @@ from tickpanel.operators.revisions import compare_builds
 from tickpanel.operators.trees import score_rows
 from tickpanel.plans import feature_build as pl
 from tickpanel.sources import tables as st
-from tickpanel.sources.workspace import cut_lineage
+from tickpanel.sources.workspace import cut_lineage, stored
 
 KEY = ["id", "trade_date"]
 
@@ -182,7 +182,7 @@ def lagged_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ob.tick_values(ob.distinct_bars(_bars(spark, tables_dir)))
+    return ob.tick_values(stored(ob.distinct_bars(_bars(spark, tables_dir)), "clean-bars"))
 
 
 def tick_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def daily_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instrument-day, 20 daily lags and 26 intraday return and volume lags, as fractions."""
-    p = _panel(spark, tables_dir)
+    p = pl.day_panel(_bars(spark, tables_dir), _daily(spark, tables_dir), with_ticks=True)
     return pl.rolling_features(p, pl.clipped_target(p.forward))
 
 

@@ -103,7 +103,7 @@ def score(
     by date or not). Fails when no row lies in the range.
     """
     s, e = st.parse_day(start, "start"), st.parse_day(end, "end")
-    features = st.scan_feature_days(spark.read.parquet(features_path), s, e)
+    features = st.scan_feature_days(spark.read.parquet(sinks.current_version(spark, features_path)), s, e)
     preds, rep = score_table(features, spark.read.parquet(trees_path), cfg)
     sinks.write_predictions(preds, output, single_file)
     return rep

@@ -4,19 +4,19 @@ The build runs in stages, and each stage writes its result below a state
 folder that belongs to the output table and to the run's inputs and
 parameters:
 
-1. ``panel``    day-grain session marks with the daily risk values;
+1. ``bars`` and ``panel``: the clean bars, and day-grain session marks with the daily risk values;
 2. ``target``   the winsorised forward target (needs the whole range);
 3. ``rolling``  daily and intraday lags;
 4. ``table``    the assembled table with weights and regimes, by date;
-5. publication of ``table`` into the output, a group of dates at a time.
+5. publication: a new version of the output, with these dates and the earlier
+   version's other ones.
 
 A stage counts as done when Spark has committed its output (the
 ``_SUCCESS`` file), so a restart skips finished stages and redoes at most
-the one that was running. Dates are published with dynamic partition
-overwrite, so each date's folder is replaced whole and dates outside the
-build are untouched; the published dates are logged so a restart continues
-with the rest. A ``_COMPLETE`` file marks the end, after which running the
-job again changes nothing.
+the one that was running. Readers take the latest committed version of the output, so they
+see all of a build or nothing of it, and never a date half written. A ``_COMPLETE`` file marks the end, after which running the
+job again changes nothing. The state also belongs to the input files: once
+a delivery is added, the same call builds anew.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpanel.config import DEFAULT, PanelConfig
+from tickpanel.operators import bars as ob
 from tickpanel.operators import features as of
 from tickpanel.operators import sessions as os_
 from tickpanel.plans import feature_build as pl
@@ -46,9 +47,19 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def state_dir(output: str, tables_dir: str, start, end, cfg: PanelConfig) -> str:
-    """The state folder of one build: below the output, keyed by inputs and parameters."""
-    key = json.dumps([tables_dir, str(start), str(end), repr(cfg)])
+def input_digest(spark: SparkSession, tables_dir: str) -> str:
+    """A digest of the names, sizes and times of the input files; their content is not read."""
+    rows = []
+    for name in ("bars", "daily_risk", "regime_models"):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        each = F.xxhash64("path", "length", "modificationTime")
+        rows.append(files.agg(F.count("*"), F.bit_xor(each), F.sum(each.cast("decimal(20,0)"))).first())
+    return hashlib.sha1(repr([tuple(r) for r in rows]).encode()).hexdigest()
+
+
+def state_dir(spark: SparkSession, output: str, tables_dir: str, start, end, cfg: PanelConfig) -> str:
+    """The state folder of one build: below the output, keyed by input files and parameters."""
+    key = json.dumps([tables_dir, input_digest(spark, tables_dir), str(start), str(end), repr(cfg)])
     return f"{output.rstrip('/')}/_build_state/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
@@ -68,7 +79,6 @@ def resume_build(
     output: str,
     start=None,
     end=None,
-    dates_per_step: int = 16,
     cfg: PanelConfig = DEFAULT,
     stop_after: str | None = None,
 ) -> bool:
@@ -78,7 +88,7 @@ def resume_build(
     ends the run early after that stage, as a stop would.
     """
     s, e = st.parse_day(start, "start"), st.parse_day(end, "end")
-    state = state_dir(output, tables_dir, s, e, cfg)
+    state = state_dir(spark, output, tables_dir, s, e, cfg)
     if _exists(spark, f"{state}/_COMPLETE"):
         return True
 
@@ -86,10 +96,8 @@ def resume_build(
     daily = st.scan_daily(st.read_table(spark, tables_dir, "daily_risk"), s, e, check=False)
     models = st.read_table(spark, tables_dir, "regime_models")
 
-    def panel():
-        return pl.day_panel(bars, daily, cfg, checkpoint=False)
-
-    day = _stage(spark, f"{state}/panel", lambda: panel().day)
+    clean = _stage(spark, f"{state}/bars", lambda: ob.distinct_bars(bars))
+    day = _stage(spark, f"{state}/panel", lambda: os_.daily_first_values(os_.session_marks(clean, cfg.cutoff), ob.risk_values(daily)))
     if stop_after == "panel":
         return False
     target = _stage(spark, f"{state}/target", lambda: pl.clipped_target(os_.forward_returns(day), cfg))
@@ -97,8 +105,7 @@ def resume_build(
         return False
 
     def rolling():
-        p = panel()
-        return pl.rolling_features(pl.DayPanel(p.clean_bars, day, os_.forward_returns(day)), target, cfg)
+        return pl.rolling_features(pl.DayPanel(clean, day, os_.forward_returns(day)), target, cfg)
 
     roll = _stage(spark, f"{state}/rolling", rolling)
     if stop_after == "rolling":
@@ -115,20 +122,8 @@ def resume_build(
     if stop_after == "table":
         return False
 
-    published_log = f"{state}/published"
-    done = set()
-    if _exists(spark, published_log):
-        done = {r["trade_date"] for r in spark.read.parquet(published_log).collect()}
-    dates = sorted(r["trade_date"] for r in
-                   spark.read.schema(sinks.feature_table_schema(cfg)).parquet(staged).select("trade_date").distinct().collect())
-    todo = [d for d in dates if d not in done]
-    for i in range(0, len(todo), dates_per_step):
-        chunk = todo[i:i + dates_per_step]
-        rows = sinks.read_feature_days(spark, staged, chunk[0], chunk[-1], cfg)
-        sinks.write_feature_days(rows, output, cfg)
-        spark.createDataFrame([(d,) for d in chunk], "trade_date date").coalesce(1).write.mode("append").parquet(
-            published_log)
-        if stop_after == "publish":
-            return False
+    sinks.publish_version(spark, staged, output, cfg)
+    if stop_after == "publish":
+        return False
     _touch(spark, f"{state}/_COMPLETE")
     return True

@@ -48,21 +48,53 @@ def _dynamic(df_writer):
     return df_writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder that holds the table at ``path``: its latest committed version, or ``path`` itself if it has none."""
+    versions = f"{path.rstrip('/')}/_versions"
+    if not table_exists(spark, versions):
+        return path
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(versions)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((f.getPath().getName() for f in fs.listStatus(hpath)), reverse=True)
+    return next((f"{versions}/{n}" for n in names if table_exists(spark, f"{versions}/{n}/_SUCCESS")), path)
+
+
+def publish_version(spark: SparkSession, staged: str, path: str, cfg: PanelConfig = DEFAULT) -> None:
+    """Make the dates stored at ``staged`` part of the table at ``path``, all in one step.
+
+    They are written as a new version of the table, together with the dates that only the current version has. It counts once Spark has
+    committed it; until then readers see the current version, whose files stay.
+    """
+    schema, now = feature_table_schema(cfg), current_version(spark, path)
+    rows = spark.read.schema(schema).parquet(staged)
+    if now != path or any_date(spark, path):
+        old = spark.read.schema(schema).parquet(now)
+        rows = rows.unionByName(old.join(broadcast_if_small(rows.select("trade_date").distinct()), "trade_date", "left_anti"))
+    number = int(now.rsplit("/", 1)[1]) + 1 if now != path else 1
+    rows.hint("rebalance", F.col("trade_date")).write.mode("overwrite").partitionBy("trade_date").parquet(f"{path.rstrip('/')}/_versions/{number:08d}")
+
+
+def any_date(spark: SparkSession, path: str) -> bool:
+    """Whether date folders lie directly below ``path``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/trade_date=*")
+    return len(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath) or []) > 0
+
+
 def write_feature_days(rows: DataFrame, path: str, cfg: PanelConfig = DEFAULT) -> None:
     """Write feature rows (array form) to the table at ``path``, replacing the dates they hold.
 
     Rows are spread into the flat stored columns in order. Each date's rows
-    are gathered into one task by the date partitioning, so each date gets
-    one file.
+    are gathered by the date partitioning, so a date gets one file, or several if it is large.
     """
     flat = to_flat(rows, cfg.daily_lags, cfg.intraday_lags).select(*flat_table_cols(cfg.daily_lags, cfg.intraday_lags))
     flat = flat.withColumn("regime", F.col("regime").cast("double"))
-    _dynamic(flat.hint("rebalance", F.col("trade_date")).write.partitionBy("trade_date")).parquet(path)
+    folder = current_version(flat.sparkSession, path)
+    _dynamic(flat.hint("rebalance", F.col("trade_date")).write.partitionBy("trade_date")).parquet(folder)
 
 
 def read_feature_days(spark: SparkSession, path: str, start=None, end=None, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Read a stored feature table in array form (regime as an integer); dates prune folders."""
-    df = spark.read.schema(feature_table_schema(cfg)).parquet(path)
+    df = spark.read.schema(feature_table_schema(cfg)).parquet(current_version(spark, path))
     if start is not None:
         df = df.where(F.col("trade_date") >= F.lit(start))
     if end is not None:

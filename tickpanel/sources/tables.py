@@ -26,19 +26,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than there are cores.
+    """Spread a scan that arrives in fewer partitions than there are cores, in a session on one machine.
 
-    A large table stored as one file with one row group is read by a single
-    task, which then also does all the per-row parsing. A round-robin
-    repartition hands the rows to every core first. A table of many files
-    is already read in parallel and is returned unchanged, so this costs
-    nothing at scale. Filters do not pass a repartition, so callers spread
+    There a table of one file with one row group would be read, and all its rows parsed, by a single
+    core. On a cluster the scan stays as it is: large tables have many files, and a
+    shuffle of all rows would cost more than it gains. Filters do not pass a repartition, so callers spread
     after their scan filters.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    context = df.sparkSession.sparkContext
+    if not context.master.startswith("local[") or df.rdd.getNumPartitions() >= context.defaultParallelism:
         return df
-    return df.repartition(cores)
+    return df.repartition(context.defaultParallelism)
 
 
 def parse_day(value: str | dt.date | None, what: str = "date") -> dt.date | None:

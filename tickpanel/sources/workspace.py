@@ -42,3 +42,10 @@ def cut_lineage(df, eager: bool = True):
     """Checkpoint ``df`` to the shared folder so that a lost executor recomputes from there."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def stored(df, name: str):
+    """Write ``df`` to a new folder below the shared folder and read it from there, for results that several steps read."""
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
