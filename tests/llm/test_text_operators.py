@@ -257,3 +257,14 @@ def test_empty_tables(spark):
     assert quality_rules.apply_quality_rules(docs).count() == line_dedup.dedup_lines(docs).count() == 0
     assert near_duplicates.near_duplicates(docs).count() == mixing.mix_sources(docs, mixing.cyclic_weights(docs)).count() == 0
     assert sharding.assign_shards(docs).count() == 0
+
+
+def test_token_counts_of_very_long_blanks(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    texts = ["a" + " " * 2_000_000 + "b\n" + "\n" * 20_000, "\u3000" * 10_000 + " it's", " " * 10_001]
+    whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    docs = spark.createDataFrame([(i, [text]) for i, text in enumerate(texts)], "doc_id long, parts array<string>")
+    found = token_counts.count_part_tokens(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {i: len(whole.encode(text, add_special_tokens=False).ids) for i, text in enumerate(texts)}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 #: How the byte-level vocabularies part a text before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that PIECES can't match in one go, as its search would go back over every character.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def count_part_tokens(docs: DataFrame, ranks_file: str) -> DataFrame:
@@ -51,11 +54,22 @@ def count_part_tokens(docs: DataFrame, ranks_file: str) -> DataFrame:
     return docs.select("doc_id", "parts").mapInArrow(counted, f"doc_id {kind}, part int, n_chars long, n_tokens long, n_crossing long")
 
 
+def _tokens(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    """The tokens of a text. Very long white space is one piece, without its last character if a word follows."""
+    found, done = [], 0
+    for blanks in LONG_BLANKS.finditer(text):
+        end = blanks.end() - (blanks.end() < len(text))
+        found.append(encoding.encode_to_numpy(text[done : blanks.start()], disallowed_special=()))
+        found.append(np.array(encoding._encode_single_piece(text[blanks.start() : end]), np.uint32))
+        done = end
+    return np.concatenate([*found, encoding.encode_to_numpy(text[done:], disallowed_special=())])
+
+
 def _by_part(parts: list[str | None] | None, encoding: tiktoken.Encoding, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code points, tokens and crossing tokens of each part."""
     parts = [part or "" for part in parts or []]
     ends = np.cumsum([len(part.encode()) for part in parts], dtype=np.int64)
-    token_ends = np.cumsum(lengths[encoding.encode_to_numpy("".join(parts), disallowed_special=())])
+    token_ends = np.cumsum(lengths[_tokens("".join(parts), encoding)])
     token_starts = np.concatenate(([0], token_ends[:-1])).astype(np.int64)[: len(token_ends)]
     home = np.searchsorted(ends, token_starts, side="right")
     crossing = home[token_ends > ends[home]] if len(home) else home
