@@ -239,6 +239,10 @@ class Codec:
     def decode(self, ids: np.ndarray) -> bytes:
         return self.bytes[_ranges(self.starts[ids], self.lengths[ids])].tobytes()
 
+    def decode_all(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of each range of ids."""
+        return [self.decode(ids[a:b]).decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers ``start .. start + size - 1`` of all ranges, joined."""
@@ -289,12 +293,14 @@ def build_lexicon(docs: DataFrame, vocabulary: Broadcast) -> str:
     return name
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = False) -> DataFrame:
     """Add the column ``ids`` (array<int>) with the token ids of ``text``; all other columns stay.
 
-    Special tokens written out in a text get their ids; none are added. Null and empty texts have no ids. A column
-    of ``docs`` that is called ``ids`` is replaced.
+    Special tokens written out in a text get their ids; none are added. Null and empty texts have no ids. With ``decode``,
+    the column ``decoded`` holds what the ids decode to, as ``decode_documents`` gives it, without another Python worker. Columns
+    of ``docs`` that are called like those added are replaced.
     """
+    added = ["ids", "decoded"] if decode else ["ids"]
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
     name = build_lexicon(docs, vocabulary)
 
@@ -306,10 +312,14 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 ids, bounds = codec.encode(texts)
                 rows = batch.slice(done, len(texts))
                 done += len(texts)
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.ListArray.from_arrays(bounds.astype(np.int32), ids)], [*rows.schema.names, "ids"])
+                new = [pa.ListArray.from_arrays(bounds.astype(np.int32), ids)]
+                if decode:
+                    new.append(pa.array(codec.decode_all(ids, bounds), pa.string()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, *new], [*rows.schema.names, *added])
 
-    docs = docs.drop("ids")
-    return docs.mapInArrow(encoded, StructType([*docs.schema, StructField("ids", ArrayType(IntegerType()))]))
+    docs = docs.drop(*added)
+    fields = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]
+    return docs.mapInArrow(encoded, StructType([*docs.schema, *fields[: len(added)]]))
 
 
 def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -321,8 +331,7 @@ def decode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             column = batch.column("ids")
             ids, bounds = column.values.to_numpy(), column.offsets.to_numpy()
-            texts = [codec.decode(ids[a:b]).decode("utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codec.decode_all(ids, bounds), pa.string())], [*batch.schema.names, "decoded"])
 
     docs = docs.drop("decoded")
     return docs.mapInArrow(decoded, StructType([*docs.schema, StructField("decoded", StringType())]))

@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = cut_lineage(smaller.union(least).distinct())
+        edges = cut_lineage(smaller.union(least))  # repeats are few, and gone once all nodes stand next to their smallest
         after = _digest(edges)
         if after == before:
             break

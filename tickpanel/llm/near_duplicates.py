@@ -70,9 +70,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = spark.read.parquet(f"{folder}/classes")
 
     clusters = connected_components(_candidates(members.where("doc_id = class_id")))
-    links = _confirmed(docs, members, clusters, folder, width, percent)
-    components = connected_components(links.union(members.select("doc_id", "class_id")))
-    found = signed.select("doc_id", "n_shingles").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    # An id that stands on several texts ties their classes together; copies follow their class.
+    first = members.groupBy("doc_id").agg(F.min("class_id").alias("first_class"))
+    ties = members.join(first, "doc_id").where("class_id <> first_class").select("class_id", "first_class")
+    classes = _confirmed(docs, members, clusters, ties, folder, width, percent).withColumnRenamed("node", "class_id")
+    components = members.join(classes, "class_id", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "class_id")).alias("component"))
+    found = signed.select("doc_id", "n_shingles").join(components, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return found.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
@@ -129,8 +132,10 @@ def _candidates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(docs: DataFrame, members: DataFrame, clusters: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that hold on full sets and connect all that such links connect."""
+def _confirmed(
+    docs: DataFrame, members: DataFrame, clusters: DataFrame, ties: DataFrame, folder: str, width: int, percent: int
+) -> DataFrame:
+    """Components by the links that hold on full sets, and by ``ties``."""
     spark = docs.sparkSession
     clusters = clusters.union(clusters.select("component", "component").distinct())
     weight = F.col("n_shingles") + DOC_WEIGHT
@@ -142,21 +147,24 @@ def _confirmed(docs: DataFrame, members: DataFrame, clusters: DataFrame, folder:
     part = F.when(F.col("parts") == 1, F.array(F.lit(0))).when(anchor, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.hash("node"), F.col("parts"))))
     sized.join(parts, "component").select(F.col("node").alias("doc_id"), "component", "parts", "n_shingles", part.cast("array<long>").alias("part")).write.parquet(f"{folder}/parts")
     dealt = spark.read.parquet(f"{folder}/parts")
+    # Both comparisons need the texts of clustered documents only.
+    docs.join(dealt.select("doc_id"), "doc_id").write.parquet(f"{folder}/clustered")
+    texts = spark.read.parquet(f"{folder}/clustered")
 
     def compared(rows: DataFrame, keys: list[str]) -> DataFrame:
         """``rows`` has doc_id, the keys, ``known`` (its component so far) and ``asks`` (to be compared with all others)."""
         return (
-            rows.join(docs, "doc_id").groupBy(keys).applyInPandas(lambda group: _links(group, width, percent), "a long, b long")
+            rows.join(texts, "doc_id").groupBy(keys).applyInPandas(lambda group: _links(group, width, percent), "a long, b long")
         )
 
     one_each = dealt.select("doc_id", "component", F.explode("part").alias("part"), F.col("doc_id").alias("known"), F.lit(True).alias("asks"))
     compared(one_each, ["component", "part"]).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
 
+    so_far = connected_components(links.union(ties))
     split = dealt.where("parts > 1")
     if split.isEmpty():
-        return links
-    so_far = connected_components(links)
+        return so_far
     split = split.join(so_far.select(F.col("node").alias("doc_id"), F.col("component").alias("known")), "doc_id", "left")
     split = split.withColumn("known", F.coalesce("known", "doc_id"))
     groups = split.groupBy("component", "known").count()
@@ -167,7 +175,9 @@ def _confirmed(docs: DataFrame, members: DataFrame, clusters: DataFrame, folder:
     home, ask_home = F.pmod(F.hash("doc_id"), F.col("parts")), F.pmod(F.hash("doc_id"), F.col("askers"))
     answering = split.select("doc_id", "component", "known", F.lit(False).alias("asks"), home.alias("part"), F.explode(F.sequence(F.lit(0), F.col("askers") - 1)).alias("asker"))
     asked = split.where("asks").select("doc_id", "component", "known", "asks", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), ask_home.alias("asker"))
-    return links.union(compared(answering.union(asked), ["component", "part", "asker"]))
+    compared(answering.union(asked), ["component", "part", "asker"]).write.parquet(f"{folder}/more-links")
+    more = spark.read.parquet(f"{folder}/more-links")
+    return so_far if more.isEmpty() else connected_components(so_far.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def _links(group: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
