@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpanel.llm.bpe import decode_documents, encode_documents
+from tickpanel.llm.bpe import encode_documents
 from tickpanel.llm.line_dedup import dedup_lines
 from tickpanel.llm.mixing import cyclic_weights, mix_sources
 from tickpanel.llm.near_duplicates import near_duplicates
@@ -55,7 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mixture with its token ids, and with the text that these decode to."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    return encode_documents(docs, vocabulary, decode=True)
 
 
 STAGES = [
