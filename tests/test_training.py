@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_dir
 from tickpanel.operators.boosting import BoostParams, train_ensembles
 from tickpanel.operators.trees import score_rows
-from tickpanel.plans import training
+from tickpanel.plans import jobs, training
+from tickpanel.sources import tables as st
 
 
 def _check_tree_table(trees):
@@ -78,3 +80,31 @@ def test_scores_of_a_trained_table_match_sql(spark, tmp_path):
     f = spark.read.parquet(f"{d}/feature_rows.parquet").withColumn("regime", F.col("regime"))
     got = score_rows(f.withColumn("regime", training.regime_as_int("regime")), trees, keep=["id", "trade_date"])
     assert_same(got, duck(d, sql), ["id", "trade_date"])
+
+
+def test_chosen_parameters_hold(spark):
+    """Every leaf's weight, depth and value follow from the parameters, recomputed over the training rows."""
+    tables, depth, rate, least = data_dir("sf0.01"), 2, 0.3, 0.1
+    nodes = jobs.train_return_trees_params(spark, tables, depth, 3, rate, least).toPandas()
+    f = st.read_table(spark, tables, "feature_rows").toPandas()
+    f = f[~f["trade_date"].isin(sorted(f["trade_date"].unique())[-5:])].dropna(subset=["target", "sample_weight"])
+    weight, target = f["sample_weight"].to_numpy(), f["target"].to_numpy()
+    total, score = weight.sum(), np.zeros(len(f))
+    assert sorted(nodes["tree_id"].unique()) == [0, 1, 2, 3]
+    for tree, part in nodes.groupby("tree_id"):
+        part = part.set_index("node_id")
+        step, todo = np.zeros(len(f)), [(0, 0, np.ones(len(f), bool))]
+        while todo:
+            node, level, rows = todo.pop()
+            n = part.loc[node]
+            if n["feature"] is None:
+                mean = np.average((target - score)[rows], weights=weight[rows])
+                assert level <= depth and weight[rows].sum() >= least * total * (1 - 1e-9)
+                assert n["value"] == pytest.approx(mean * (rate if tree else 1), rel=1e-4)
+                step[rows] = n["value"]
+                continue
+            x = f[n["feature"]].to_numpy()
+            left = np.isin(x, n["categories"]) if n["categories"] is not None else x <= n["threshold"]
+            left = np.where(np.isnan(x), n["missing_left"], left).astype(bool)
+            todo += [(n["left_child"], level + 1, rows & left), (n["right_child"], level + 1, rows & ~left)]
+        score += step

@@ -23,6 +23,7 @@ from tickpanel.operators import quality as oq
 from tickpanel.operators import regime as orr
 from tickpanel.operators import sessions as os_
 from tickpanel.operators import standardize as ost
+from tickpanel.operators.boosting import BoostParams
 from tickpanel.operators.joins import broadcast_if_small
 from tickpanel.operators.metrics import weighted_r2
 from tickpanel.operators.quantiles import clip_bounds, exact_quantiles
@@ -560,12 +561,23 @@ def resume_feature_build(spark: SparkSession, tables_dir: str, start=None, end=N
 # ---------------------------------------------------------------- training
 
 
-def train_return_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_return_trees_params(
+    spark: SparkSession, tables_dir: str, depth: int = 4, trees: int = 50, learning_rate: float = 0.1, min_child_weight: float = 0.02
+) -> DataFrame:
+    """As ``train_return_trees``, with chosen parameters; tree 0 is the mean target alone.
+
+    ``min_child_weight`` is the least share of the training weight that a leaf holds.
+    """
+    params = BoostParams(n_trees=trees, max_depth=depth, learning_rate=learning_rate, min_child_share=min_child_weight, mean_tree=True)
+    return train_return_trees(spark, tables_dir, params)
+
+
+def train_return_trees(spark: SparkSession, tables_dir: str, params: BoostParams = BoostParams()) -> DataFrame:
     """Train a tree ensemble on all but the latest 5 dates, report R², write and return the tree table."""
     from tickpanel.plans import training
     from tickpanel.sources.workspace import run_dir
 
-    nodes, rep = training.train_return_trees(_features(spark, tables_dir))
+    nodes, rep = training.train_return_trees(_features(spark, tables_dir), params=params)
     print(rep)
     out = run_dir(spark, "trees")
     nodes.write.parquet(out)
