@@ -145,34 +145,39 @@ class FlatEnsemble:
 
     def leaves(self, x: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """The values of the leaves that each row reaches from ``roots``."""
-        n_rows = x.shape[0]
-        node = np.broadcast_to(roots, (n_rows, len(roots))).copy()
-        rows = np.arange(n_rows)[:, None]
+        node = np.broadcast_to(roots, (x.shape[0], len(roots)))
         for _ in range(self.depth):
-            f = self.feat[node]
-            split = f >= 0
-            if not split.any():
-                break
-            v = x[rows, np.where(split, f, 0)]
-            missing = np.isnan(v)
-            numeric_left = v <= self.thr[node]
-            cat = self.is_cat[node]
-            if cat.any():
-                with np.errstate(invalid="ignore"):
-                    iv = np.where(missing, self.cat_lo, np.trunc(v)).astype(np.int64) - self.cat_lo
-                inside = (iv >= 0) & (iv < self.cat_table.shape[1])
-                member = np.zeros_like(missing)
-                member[inside] = self.cat_table[node[inside], iv[inside]]
-                goes_left = np.where(cat, member, numeric_left)
-            else:
-                goes_left = numeric_left
-            goes_left = np.where(missing, self.miss[node], goes_left)
-            nxt = np.where(goes_left, self.left[node], self.right[node])
-            node = np.where(split, nxt, node)
+            node = np.where(self.goes_left(x, node), self.left[node], self.right[node])
         return self.value[node]
 
-
-def _matrix(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
+    def visits(self, x: np.ndarray) -> np.ndarray:
+        """How many rows come through each node."""
+        node = np.broadcast_to(self.roots, (x.shape[0], len(self.roots)))
+        count = np.bincount(node.ravel(), minlength=len(self.feat))
+        for _ in range(self.depth):
+            moves = self.feat[node] >= 0
+            node = np.where(self.goes_left(x, node), self.left[node], self.right[node])
+            count += np.bincount(node[moves], minlength=len(self.feat))
+        return count
+
+    def goes_left(self, x: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Whether each row turns left at the nodes given for it (rows x nodes); of no meaning at leaves."""
+        f = self.feat[node]
+        v = x[np.arange(x.shape[0])[:, None], np.maximum(f, 0)] if x.shape[1] else np.full(node.shape, np.nan)
+        missing = np.isnan(v)
+        left = v <= self.thr[node]
+        cat = self.is_cat[node]
+        if cat.any():
+            with np.errstate(invalid="ignore"):
+                iv = np.where(missing, self.cat_lo, np.trunc(v)).astype(np.int64) - self.cat_lo
+            inside = (iv >= 0) & (iv < self.cat_table.shape[1])
+            member = np.zeros_like(missing)
+            member[inside] = self.cat_table[node[inside], iv[inside]]
+            left = np.where(cat, member, left)
+        return np.where(missing, self.miss[node], left)
+
+
+def feature_matrix(pdf: pd.DataFrame, features: list[str]) -> np.ndarray:
     """The features of a batch as numbers, NaN for missing."""
     columns = [pd.to_numeric(pdf[f], errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan) for f in features]
     return np.column_stack(columns) if features else np.zeros((len(pdf), 0))
@@ -188,7 +193,7 @@ def score_rows(flat: DataFrame, tree_nodes: DataFrame, keep: list[str] | None =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = pdf[keep].copy()
-            out["score"] = ensemble.score(_matrix(pdf, features))
+            out["score"] = ensemble.score(feature_matrix(pdf, features))
             yield out
 
     cols = keep + [f for f in features if f not in keep]
@@ -208,7 +213,7 @@ def feature_reliance(flat: DataFrame, tree_nodes: DataFrame, names: list[str]) -
 
     def squares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            x, y, w = _matrix(pdf, features), pdf["target"].to_numpy(), pdf["sample_weight"].to_numpy()
+            x, y, w = feature_matrix(pdf, features), pdf["target"].to_numpy(), pdf["sample_weight"].to_numpy()
             scores = np.column_stack((ensemble.score(x), ensemble.score_without_each(x)))
             yield pd.DataFrame({"feature": ["", *features], "ss_res": w @ (y[:, None] - scores) ** 2})
 

@@ -27,7 +27,8 @@ from tickpanel.operators.boosting import BoostParams
 from tickpanel.operators.joins import broadcast_if_small
 from tickpanel.operators.metrics import weighted_r2
 from tickpanel.operators.quantiles import clip_bounds, exact_quantiles
-from tickpanel.operators import trees
+from tickpanel.operators import explain, factors, trees
+from tickpanel.operators.portfolio import backtest
 from tickpanel.operators.ranks import feature_drift, signal_by_date
 from tickpanel.operators.revisions import compare_builds
 from tickpanel.operators.trees import score_rows
@@ -313,6 +314,22 @@ def feature_reliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trees.feature_reliance(f, st.read_table(spark, tables_dir, "tree_nodes"), feature_cols())
 
 
+def explain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored feature row's tree score, split into one contribution per feature."""
+    f = _features(spark, tables_dir).withColumn("regime", st.regime_as_int("regime"))
+    return explain.explain_scores(f, st.read_table(spark, tables_dir, "tree_nodes"), feature_cols())
+
+
+def backtest_portfolio(spark: SparkSession, tables_dir: str, cost: float = 0.0005) -> DataFrame:
+    """Per date, what a portfolio weighted by tree scores would have earned, after a cost per unit of turnover."""
+    return backtest(score_trees(spark, tables_dir), raw_forward_return(spark, tables_dir), cost)
+
+
+def common_factors(spark: SparkSession, tables_dir: str, n_factors: int = 5) -> DataFrame:
+    """The strongest common factors of the forward targets, and the dates on which they acted."""
+    return factors.common_factors(forward_target(spark, tables_dir), n_factors=n_factors)
+
+
 # ---------------------------------------------------------------- stored feature table
 
 
