@@ -178,6 +178,15 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_short_blocks_follow_nearest_decided_block():
+    long = "<p>" + "this is the text of a story that we want to keep and read for a while in the evening " * 3 + "</p>"
+    menu = "<nav><p>home</p></nav>"
+    short = "<p>note {}</p>"
+    page = long + "".join(short.format(n) for n in range(20_000)) + menu
+    kept = html_text.main_text(page).split("\n\n")
+    assert kept[1:] == [f"note {n}" for n in range(20_000)]  # the menu's mark rules it out as a neighbour
+
+
 @pytest.mark.parametrize(
     "around",
     [

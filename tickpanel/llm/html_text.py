@@ -154,7 +154,9 @@ def main_text(html: str | None) -> str:
     inside = _article_places(page)
     blocks = [(text, linked, place not in inside, article) for text, linked, place, article in page.blocks]
     labels = [_first_pass(*block) for block in blocks]
-    return "\n\n".join(block[0] for i, block in enumerate(blocks) if _second_pass(i, labels, blocks))
+    decided = _nearest([label is not None for label in labels])
+    unmarked = _nearest([label is not None and not block[2] for label, block in zip(labels, blocks, strict=True)])
+    return "\n\n".join(block[0] for i, block in enumerate(blocks) if _second_pass(i, labels, blocks, unmarked[i], decided[i]))
 
 
 def _article_places(page: _Blocks) -> set[int]:
@@ -194,23 +196,30 @@ def _first_pass(text: str, linked: int, outside: bool, article: int) -> bool | N
     return True if len(words) >= LONG_WORDS and stops >= STOP_DENSITY * len(words) else None
 
 
-def _second_pass(i: int, labels: list[bool | None], blocks: list[tuple[str, int, bool, int]]) -> bool:
+def _nearest(wanted: list[bool]) -> list[list[int]]:
+    """For every place, the nearest wanted places before and after it; fewer than two at the ends."""
+    near: list[list[int]] = [[] for _ in wanted]
+    for places in (range(len(wanted)), reversed(range(len(wanted)))):
+        last = None
+        for i in places:
+            if last is not None:
+                near[i].append(last)
+            if wanted[i]:
+                last = i
+    return near
+
+
+def _second_pass(i: int, labels: list[bool | None], blocks: list[tuple[str, int, bool, int]], unmarked: list[int], decided: list[int]) -> bool:
+    """An undecided block follows the nearest decided one: of its own article if it has one, else first of the unmarked text outside articles."""
     if labels[i] is not None:
         return labels[i]
     article = blocks[i][3]
-    for same_article in (True, False):
-        near = []
-        for step in (-1, 1):
-            k = i + step
-            while 0 <= k < len(blocks) and (labels[k] is None or same_article and blocks[k][2]):
-                k += step
-            if 0 <= k < len(blocks) and (not same_article or blocks[k][3] == article):
-                near.append((abs(k - i), not labels[k]))
-        if same_article and article:
-            return not near or not min(near)[1]
-        if near:
-            return not min(near)[1]
-    return bool(article)
+    near = [k for k in unmarked if blocks[k][3] == article]
+    if not near and not article:
+        near = decided
+    if not near:
+        return bool(article)
+    return bool(labels[min(near, key=lambda k: (abs(k - i), not labels[k]))])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
