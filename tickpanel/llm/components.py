@@ -14,29 +14,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``a`` and ``b``; direction, repeats, loops and nulls don't
     matter. Nodes without a link to another node are not in the result. Alternates the
     large-star step (a node's larger neighbours move to its smallest neighbour) with
-    the small-star step (its smaller neighbours do), which needs a number of
-    rounds that grows with the logarithm of the longest chain. Every round is
+    the small-star step (its smaller neighbours do), until every node stands next to the
+    smallest of its component. That needs a number of rounds that grows with the logarithm
+    of the longest chain, and none for links that are given that way. Every round is
     checkpointed.
     """
     edges = cut_lineage(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    before = _digest(edges)
-    while before[0]:
-        both = edges.union(edges.select("b", "a"))
+    while not _settled(edges):
+        # Both directions in one reading: a union would double the tasks of every round.
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = cut_lineage(smaller.union(least))  # repeats are few, and gone once all nodes stand next to their smallest
-        after = _digest(edges)
-        if after == before:
-            break
-        before = after
+        # The smallest neighbour keeps its link to the node, every other neighbour takes the node's place.
+        moved = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+        edges = cut_lineage(larger.join(least, "a").select(moved.alias("a"), F.col("m").alias("b")).distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
-def _digest(edges: DataFrame) -> tuple:
-    """Row count and an order-free checksum; equal for equal sets of links."""
-    pair = F.xxhash64("a", "b")
-    return tuple(edges.agg(F.count("*"), F.sum(pair.cast("decimal(20,0)")), F.bit_xor(pair)).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other link."""
+    end = lambda column, up: F.struct(F.col(column).alias("node"), F.lit(up).alias("up"))
+    ends = edges.select(F.inline(F.array(end("a", 1), end("b", 0))))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").isEmpty()

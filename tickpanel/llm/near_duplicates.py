@@ -181,13 +181,16 @@ def _confirmed(
 
 
 def _links(group: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
-    """Compare each asking document with all that are not yet connected to it."""
+    """Compare each asking document with all that are not yet connected to it.
+
+    ``known`` is the smallest id of a document's component so far. Returns those that join a component with a smaller one.
+    """
     sets = list(shingle_sets(pa.array(group["text"], pa.string()), width))
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     shingles, number = np.unique(np.concatenate(sets), return_inverse=True)
-    ids, known = group["doc_id"].to_numpy(), group["known"].to_numpy().copy()
-    found, mine = [], np.zeros(len(shingles), bool)
+    before = group["known"].to_numpy()
+    known, mine = before.copy(), np.zeros(len(shingles), bool)
     for i in np.flatnonzero(group["asks"].to_numpy()):
         others = np.flatnonzero((known != known[i]) & (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])))
         if not len(others):
@@ -200,9 +203,9 @@ def _links(group: pd.DataFrame, width: int, percent: int) -> pd.DataFrame:
             common = np.array([np.count_nonzero(mine[number[starts[j] : starts[j] + sizes[j]]]) for j in others])
         mine[own] = False
         hits = others[100 * common >= percent * (sizes[i] + sizes[others] - common)]
-        found += [(ids[i], ids[j]) for j in hits]
-        known[np.isin(known, known[hits])] = known[i]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        joined = np.append(known[hits], known[i])
+        known[np.isin(known, joined)] = joined.min()
+    return pd.DataFrame({"a": before, "b": known})[before != known].drop_duplicates()
 
 
 def near_duplicates_query(spark: SparkSession, tables: str) -> DataFrame:
