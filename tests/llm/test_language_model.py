@@ -2,12 +2,16 @@
 
 import math
 from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tickpanel.llm import language_model
 from tickpanel.llm.language_model import CLASSES, Chain, score_texts
+from tickpanel.sources.workspace import shared_dir
 
 
 @pytest.fixture
@@ -75,3 +79,14 @@ def test_nothing_to_learn_from(spark):
     row = score_texts(docs, F.lit(True)).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
     assert score_texts(docs.where("false"), F.lit(True)).collect() == []
+
+
+def test_tasks_hold_few_bundles(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_improved", lambda texts, chain: chain)
+    before = set(Path(shared_dir(spark).removeprefix("file:")).glob("tickpanel/language-model-*"))
+    score_texts(spark.range(0, 120, 1, 1).selectExpr("id as doc_id", "repeat('a ', 100000) as text"), F.lit(False))
+    (folder,) = set(Path(shared_dir(spark).removeprefix("file:")).glob("tickpanel/language-model-*")) - before
+    for file in folder.glob("texts/*.parquet"):
+        stored = pq.ParquetFile(file).metadata
+        assert stored.num_rows > language_model.GROUP_BUNDLES
+        assert all(stored.row_group(i).num_rows <= language_model.GROUP_BUNDLES for i in range(stored.num_row_groups))

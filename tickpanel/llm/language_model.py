@@ -34,6 +34,8 @@ CLASSES, STEM = 1 << 16, 4
 SAMPLE_DOCS = 2_000
 SAMPLE_STEPS, FULL_STEPS = 6, 2
 BUNDLE_WORDS = 1 << 20
+#: Bundles in a row group. Parquet's writer first looks at its size after 100 rows, which would be hundreds of megabytes in every task.
+GROUP_BUNDLES = 8
 STRETCH = 1 << 10
 #: What ends every text, as a word. No word's hash is expected to meet it.
 END = np.int64(CLASSES - 1)
@@ -165,7 +167,9 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES) -> Data
     spark = docs.sparkSession
     folder = run_dir(spark, "language-model")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(True)).alias("held"))
-    docs.mapInArrow(_encoded, _ENCODED).withColumn("bundle", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
+    docs.mapInArrow(_encoded, _ENCODED).withColumn("bundle", F.monotonically_increasing_id()).write.option(
+        "parquet.block.row.count.limit", GROUP_BUNDLES
+    ).parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
 
     words = texts.select(F.explode(F.arrays_zip("words", "seen")).alias("w")).where("w.seen > 0")
