@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickpanel.llm import language_model
-from tickpanel.llm.language_model import CLASSES, Chain, score_texts
+from tickpanel.llm.language_model import CLASSES, STEPS, Chain, score_texts
 from tickpanel.sources.workspace import shared_dir
 
 
@@ -81,6 +81,18 @@ def test_nothing_to_learn_from(spark):
     assert score_texts(docs.where("false"), F.lit(True)).collect() == []
 
 
+def test_every_step_learns_from_all_texts(spark, monkeypatch):
+    learned = []
+
+    def improved(texts, chain):
+        learned.append(texts.where("size(ids) > 0").selectExpr("sum(aggregate(sizes, 0, (a, b) -> a + b))").first()[0])
+        return chain
+
+    monkeypatch.setattr(language_model, "_improved", improved)
+    score_texts(spark.range(5000).selectExpr("id as doc_id", "'one two' as text"), F.lit(False))
+    assert learned == [15_000] * STEPS
+
+
 def test_tasks_hold_few_bundles(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_improved", lambda texts, chain: chain)
     before = set(Path(shared_dir(spark).removeprefix("file:")).glob("tickpanel/language-model-*"))

@@ -5,8 +5,8 @@ A latent state stands for what a stretch of text is like: its language, or boile
 probability of its own while the trained part stays small enough for every worker.
 
 1. Texts are stored once as numbers: bundles of about a million words, each with the list of its distinct words.
-2. Baum-Welch steps: workers add up expected emissions and transitions, Spark sums them over all partitions. The first
-   steps see a sample, which only sets the starting point; the last ones see the whole corpus.
+2. Baum-Welch steps: workers add up expected emissions and transitions, Spark sums them over all partitions. Every
+   step sees the whole corpus.
 3. Word counts of the corpus are joined to each bundle's distinct words, and the scaled forward recursion gives every
    text's exact probability.
 
@@ -30,9 +30,7 @@ from tickpanel.sources.workspace import run_dir
 STATES = 8
 #: Word classes; a class is the hash of a word's first STEM bytes.
 CLASSES, STEM = 1 << 16, 4
-#: Expected number of documents that set the starting point.
-SAMPLE_DOCS = 2_000
-SAMPLE_STEPS, FULL_STEPS = 6, 2
+STEPS = 8
 BUNDLE_WORDS = 1 << 20
 #: Bundles in a row group. Parquet's writer first looks at its size after 100 rows, which would be hundreds of megabytes in every task.
 GROUP_BUNDLES = 8
@@ -73,6 +71,11 @@ class Chain:
         return Stretches(self, classes, sizes, stretch)
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over short rows, several times as fast as ``x.sum(axis=1, keepdims=True)``."""
+    return x @ np.ones((x.shape[1], 1), x.dtype)
+
+
 class Stretches:
     """Texts, joined in ``classes``, run through a chain from front to back.
 
@@ -104,7 +107,7 @@ class Stretches:
         self.states = []  # after each word, given all words up to it
         for t, n in enumerate(self.running):
             state = before[:n] * chain.emit[classes[self.begin[:n] + t]]
-            total = state.sum(axis=1, keepdims=True)
+            total = _row_sums(state)
             logs[:n] += np.log10(total[:, 0])
             state /= total
             self.states.append(state)
@@ -119,8 +122,9 @@ class Stretches:
         lead = np.broadcast_to(np.eye(states, dtype=np.float32), (many.sum(), states, states)).copy()
         begin = self.begin[many]
         for t, n in enumerate(np.searchsorted(-self.length[many], -np.arange(self.length[many][0]), side="left")):
-            step = (lead[:n] * self.chain.emit[self.classes[begin[:n] + t]][:, None, :]) @ self.chain.move
-            lead[:n] = step / step.sum(axis=(1, 2), keepdims=True)
+            step = (lead[:n] * self.chain.emit[self.classes[begin[:n] + t]][:, None, :]).reshape(-1, states) @ self.chain.move
+            step = step.reshape(n, -1)
+            lead[:n] = (step / _row_sums(step)).reshape(n, states, states)
         out = np.zeros((len(many), states, states), np.float32)
         out[many] = lead
         return out
@@ -140,14 +144,14 @@ class Stretches:
             n, later = self.running[t], self.running[t + 1] if t + 1 < len(self.running) else 0
             reached = ahead[:n] @ chain.move.T
             both = self.states[t] * reached
-            total = both.sum(axis=1, keepdims=True)
+            total = _row_sums(both)
             at = self.begin[:n] + t
             posterior[at] = both / total
             left = self.states[t] / total
             left[later:][last[later:n]] = 0  # nothing follows the end of a text
             moves += left.T @ ahead[:n]
             reached *= chain.emit[self.classes[at]]
-            ahead[:n] = reached / reached.max(axis=1, keepdims=True)
+            ahead[:n] = reached / _row_sums(reached)
         starts = posterior[self.begin[self.place[self.first]]].sum(axis=0)
         emitted = np.stack([np.bincount(self.classes, posterior[:, k], CLASSES) for k in range(states)], axis=1)
         return starts, moves * chain.move, emitted
@@ -181,7 +185,9 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES) -> Data
     size, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     size[classes["class"]], kinds[classes["class"]] = classes["n"], classes["kinds"]
 
-    chain = _trained(docs, texts, folder, states)
+    chain = Chain.initial(states)
+    for _ in range(STEPS):
+        chain = _improved(texts, chain)
     shared = spark.sparkContext.broadcast((chain.start, chain.move, chain.emit, size, kinds))
     places = texts.select("bundle", F.posexplode("words").alias("place", "word"))
     found = places.join(counts, "word").groupBy("bundle").agg(F.collect_list("place").alias("at"), F.collect_list("n").alias("n"))
@@ -217,18 +223,6 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield bundle()
 
 
-def _trained(docs: DataFrame, texts: DataFrame, folder: str, states: int) -> Chain:
-    spark = docs.sparkSession
-    share = int(min(1.0, SAMPLE_DOCS / max(docs.count(), 1)) * (1 << 30))
-    drawn = docs.where(~F.col("held") & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share))
-    drawn.mapInArrow(_encoded, _ENCODED).write.parquet(f"{folder}/sample")
-    sample = spark.read.parquet(f"{folder}/sample")
-    chain = Chain.initial(states)
-    for step in range(SAMPLE_STEPS + FULL_STEPS):
-        chain = _improved(sample if step < SAMPLE_STEPS else texts, chain)
-    return chain
-
-
 def _improved(texts: DataFrame, chain: Chain) -> Chain:
     """One Baum-Welch step over all texts that are not held out."""
     shared, states = texts.sparkSession.sparkContext.broadcast((chain.start, chain.move, chain.emit)), len(chain.start)
