@@ -71,3 +71,15 @@ def test_trade_date_range_prunes_written_days(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(trade_date" in plan
     assert df.select("trade_date").distinct().count() == 3
+
+
+def test_intraday_lags_carry_no_event_time(spark):
+    """Date and time of day order the bars, so the shuffles need no third column for it."""
+    from tickpanel.operators.bars import intraday_lags
+
+    cutoff = 55_800_000_000
+    rows = [("a", 1, cutoff, 1.0), ("a", 1, cutoff + 1, 2.0), ("a", 2, 5, 3.0), ("a", 2, cutoff, 4.0), ("b", 2, cutoff, 5.0)]
+    ticks = spark.createDataFrame(rows, "id string, day int, micros long, tick_return double").selectExpr(
+        "id", "date_add(date'2024-01-01', day) as trade_date", "micros", "tick_return", "-tick_return as tick_volume")
+    found = {(r.id, r.trade_date.day): (r.ret_t_4, r.ret_t_3, r.ret_t_2, r.ret_t_1, r.vol_t_2) for r in intraday_lags(ticks).collect()}
+    assert found == {("a", 2): (None, None, None, 1.0, None), ("a", 3): (1.0, 2.0, 3.0, 4.0, -3.0), ("b", 3): (None, None, None, 5.0, None)}

@@ -180,10 +180,10 @@ def intraday_lags(
     """
     cut = cutoff_micros(cutoff)
     side = (F.col("micros") > F.lit(cut)).alias("after_cutoff")
-    t = ticks.select("id", "trade_date", "micros", "ts", "tick_return", "tick_volume", side)
+    t = ticks.select("id", "trade_date", "micros", "tick_return", "tick_volume", side)
     wk = Window.partitionBy("id", "trade_date", "after_cutoff").orderBy(F.col("micros").desc())
     kept = t.withColumn("_rk", F.row_number().over(wk)).where(F.col("_rk") <= n_lags)
-    w = Window.partitionBy("id").orderBy("ts")
+    w = Window.partitionBy("id").orderBy("trade_date", "micros")
 
     def lagged(c: str, k: int):
         return F.col(c) if k == 1 else F.lag(c, k - 1).over(w)
