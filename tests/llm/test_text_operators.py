@@ -222,6 +222,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert result[600].predicted == result[601].predicted == 0
 
 
+def test_toxic_texts_name_their_passages(spark):
+    # Made up for the test: "vile" stands for an insult; it is too short here to be rare in a clean text.
+    texts = [(i, sentence(*np.random.default_rng(i).integers(0, 50, 40)) + (" vile" if i % 4 == 0 else "")) for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    result = rows(toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels)))
+    for i in range(400, 600):
+        assert result[i].predicted == (i % 4 == 0)
+        assert any(p.first <= 40 <= p.last for p in result[i].passages) == (i % 4 == 0)
+
+
 def test_weaker_passage_after_strong_one():
     first, last, score = toxicity._climbs(np.array([10.0] * 4 + [-10.0] * 2 + [10.0]))
     assert (first.tolist(), last.tolist(), score.tolist()) == ([0, 6], [3, 6], [40, 10])
