@@ -1,17 +1,11 @@
 """Bar-grain operators: clean bars, attach daily risk, per-bar tick values.
 
-Scale notes. One instrument may carry a large share of all bars, so no
-operator here puts a whole instrument, or a whole instrument-day, into one
-window partition:
-
-* duplicates collapse in a hash aggregate whose partial (map-side) step
-  merges copies before the shuffle;
-* per-bar scans that need "the previous bar of the day" split each
-  instrument-day into time slices (``slice_seconds``) and carry the last
-  values of earlier slices in through a small per-slice summary;
-* the cross-day intraday lags first keep, per instrument-day and side of the
-  cutoff, only the latest ``L`` bars (a group limit Spark applies before the
-  shuffle), so the cross-day window sees at most ``2L`` bars per day.
+Scale notes. All bars are shuffled once, by instrument and day:
+``distinct_bars`` deals them that way, and the per-bar scans, the session
+marks and the latest ticks of a day all work within an instrument-day, so
+Spark adds no further shuffle of bars. An instrument may carry a large share
+of all bars, so none is ever gathered whole: across days only the latest
+``L`` ticks of each instrument-day on either side of the cutoff are used.
 """
 
 from __future__ import annotations
@@ -46,8 +40,7 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     ``15:30:00.000``), are taken once; if deliveries disagree the latest
     file wins (``delivery_order``). NaN and infinite values become null.
     Bars whose time cannot be parsed are left out (``validate_bars`` reports
-    them). The aggregate keeps only fixed-width values, so Spark combines
-    copies in a hash aggregate before the shuffle.
+    them). Rows are dealt by instrument and day, which later steps build on.
     """
     b = bars.select(
         "id",
@@ -57,7 +50,7 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
         finite("cum_volume").alias("cum_volume"),
         delivery_order().alias("_order"),
     ).where(F.col("micros").isNotNull())
-    g = b.groupBy("id", "trade_date", "micros").agg(
+    g = b.repartition(*KEY).groupBy(*KEY, "micros").agg(
         F.max_by("cum_return_resid", "_order").alias("cum_return_resid"),
         F.max_by("cum_volume", "_order").alias("cum_volume"),
     )
@@ -111,7 +104,7 @@ def enrich(bars_clean: DataFrame, risk: DataFrame) -> DataFrame:
     return bars_clean.join(risk, KEY, "left")
 
 
-def tick_values(bars_clean: DataFrame, slice_seconds: int = DEFAULT.slice_seconds) -> DataFrame:
+def tick_values(bars_clean: DataFrame) -> DataFrame:
     """Per-bar tick return and tick volume, restarting each day.
 
     Within an instrument-day in time order, with ``c`` the cumulative return
@@ -121,38 +114,13 @@ def tick_values(bars_clean: DataFrame, slice_seconds: int = DEFAULT.slice_second
     valid one gives 0). ``tick_volume`` is the cumulative volume minus the
     previous bar's, or the cumulative volume itself when there is no previous
     bar or its volume is null. ``prev_cum_volume`` is the previous bar's value.
-
-    The day is split into slices of ``slice_seconds``: a per-slice summary
-    (one row per slice, computed with map-side aggregation) gives each slice
-    the last values before it, and the scan inside a slice is a window over
-    (id, trade_date, slice).
     """
-    width = int(slice_seconds) * 1_000_000
-    s = bars_clean.withColumn("slice", F.floor(F.col("micros") / F.lit(width)))
-    summary = s.groupBy("id", "trade_date", "slice").agg(
-        F.max_by("cum_return_resid", F.when(F.col("cum_return_resid").isNotNull(), F.col("micros"))).alias("slice_valid"),
-        F.max_by("cum_volume", "micros").alias("slice_vol"),
-    )
-    wd = Window.partitionBy("id", "trade_date").orderBy("slice")
-    carry = summary.select(
-        "id",
-        "trade_date",
-        "slice",
-        F.last("slice_valid", ignorenulls=True).over(wd.rowsBetween(Window.unboundedPreceding, -1)).alias("carry_valid"),
-        F.lag("slice_vol").over(wd).alias("carry_vol"),
-    )
-    x = s.join(carry, ["id", "trade_date", "slice"], "inner")
-    ws = Window.partitionBy("id", "trade_date", "slice").orderBy("micros")
-    prev_valid = F.coalesce(
-        F.last("cum_return_resid", ignorenulls=True).over(ws.rowsBetween(Window.unboundedPreceding, -1)),
-        F.col("carry_valid"),
-    )
-    first_in_slice = F.lag("micros").over(ws).isNull()
-    prev_vol = F.when(first_in_slice, F.col("carry_vol")).otherwise(F.lag("cum_volume").over(ws))
-    x = x.select(
-        *[c for c in bars_clean.columns],
-        prev_valid.alias("_prev_valid"),
-        prev_vol.alias("prev_cum_volume"),
+    w = Window.partitionBy(*KEY).orderBy("micros")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    x = bars_clean.select(
+        "*",
+        F.last("cum_return_resid", ignorenulls=True).over(earlier).alias("_prev_valid"),
+        F.lag("cum_volume").over(w).alias("prev_cum_volume"),
     )
     c, lv = F.col("cum_return_resid"), F.col("_prev_valid")
     tick_return = F.when(lv.isNull(), c).otherwise(safe_div(1 + F.coalesce(c, lv), 1 + lv) - 1)
@@ -161,28 +129,28 @@ def tick_values(bars_clean: DataFrame, slice_seconds: int = DEFAULT.slice_second
     return x.withColumn("tick_return", tick_return).withColumn("tick_volume", tick_volume).drop("_prev_valid")
 
 
-def intraday_lags(
-    ticks: DataFrame,
-    cutoff: str = DEFAULT.cutoff,
-    n_lags: int = DEFAULT.intraday_lags,
-) -> DataFrame:
+def tick_days(ticks: DataFrame, *also: F.Column, cutoff: str = DEFAULT.cutoff, n_lags: int = DEFAULT.intraday_lags) -> DataFrame:
+    """One row per instrument-day: ``ticks``, in time order, and any further aggregates of its bars.
+
+    ``ticks`` holds ``micros``, ``tick_return`` and ``tick_volume`` of the latest ``n_lags`` bars on each side of the
+    cutoff; no other bar can be a lag of a bar stamped at the cutoff.
+    """
+    latest = Window.partitionBy(*KEY, "_late").orderBy(F.desc("micros"))
+    ranked = ticks.withColumn("_late", F.col("micros") > F.lit(cutoff_micros(cutoff))).withColumn("_rank", F.row_number().over(latest))
+    tick = F.when(F.col("_rank") <= n_lags, F.struct("micros", "tick_return", "tick_volume"))
+    return ranked.groupBy(*KEY).agg(*also, F.sort_array(F.collect_list(tick)).alias("ticks"))
+
+
+def intraday_lags(days: DataFrame, cutoff: str = DEFAULT.cutoff, n_lags: int = DEFAULT.intraday_lags) -> DataFrame:
     """For each bar stamped exactly at the cutoff, the last ``n_lags`` tick returns and volumes.
 
-    Lag ``k`` is the ``k``-th most recent bar of the instrument up to and
+    ``days`` holds the ``ticks`` of each instrument-day (``tick_days``). Lag
+    ``k`` is the ``k``-th most recent bar of the instrument up to and
     including the cutoff bar, reaching back into earlier days; bars with
     null values keep their place and missing history is null. Output columns
     are ``ret_t_n ... ret_t_1, vol_t_n ... vol_t_1`` (oldest first).
-
-    Only the latest ``n_lags`` bars of each instrument-day on each side of
-    the cutoff can ever be reached, so those are kept first (a per-group
-    limit that Spark also applies before the shuffle); the cross-day window
-    then holds at most ``2 * n_lags`` bars per instrument-day.
     """
-    cut = cutoff_micros(cutoff)
-    side = (F.col("micros") > F.lit(cut)).alias("after_cutoff")
-    t = ticks.select("id", "trade_date", "micros", "tick_return", "tick_volume", side)
-    wk = Window.partitionBy("id", "trade_date", "after_cutoff").orderBy(F.col("micros").desc())
-    kept = t.withColumn("_rk", F.row_number().over(wk)).where(F.col("_rk") <= n_lags)
+    kept = days.select(*KEY, "ticks").repartition("id").select(*KEY, F.inline("ticks"))
     w = Window.partitionBy("id").orderBy("trade_date", "micros")
 
     def lagged(c: str, k: int):
@@ -191,7 +159,7 @@ def intraday_lags(
     rets = [lagged("tick_return", k).alias(n) for k, n in zip(range(n_lags, 0, -1), ret_t_cols(n_lags))]
     vols = [lagged("tick_volume", k).alias(n) for k, n in zip(range(n_lags, 0, -1), vol_t_cols(n_lags))]
     out = kept.select("id", "trade_date", "micros", *rets, *vols)
-    return out.where(F.col("micros") == F.lit(cut)).drop("micros")
+    return out.where(F.col("micros") == F.lit(cutoff_micros(cutoff))).drop("micros")
 
 
 def cutoff_snapshot(enriched: DataFrame, cutoff: str = DEFAULT.cutoff) -> DataFrame:

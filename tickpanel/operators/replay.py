@@ -14,15 +14,14 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpanel.config import DEFAULT, PanelConfig
 from tickpanel.functions import bar_file_date, cutoff_micros, daily_file_date, finite
 from tickpanel.functions.workers import ship_to_workers
 from tickpanel.operators import bars as ob
-from tickpanel.operators.sessions import session_marks
-from tickpanel.sources.workspace import stored
+from tickpanel.operators.sessions import mark_columns
 
 ship_to_workers(sys.modules[__name__])
 
@@ -46,13 +45,8 @@ def bar_views(bars: DataFrame) -> DataFrame:
 
 def known_days(bars: DataFrame, daily: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Per instrument, day and delivery: session marks with the day's last ticks, or the risk values delivered."""
-    clean = stored(ob.distinct_bars(bar_views(bars)), "bar-views")
-    side = (F.col("micros") > F.lit(cutoff_micros(cfg.cutoff))).alias("late")
-    latest = Window.partitionBy("id", "trade_date", "late").orderBy(F.desc("micros"))
-    ticks = ob.tick_values(clean, cfg.slice_seconds).select("id", "trade_date", "micros", "tick_return", "tick_volume", side)
-    ticks = ticks.withColumn("rank", F.row_number().over(latest)).where(F.col("rank") <= cfg.intraday_lags)
-    ticks = ticks.groupBy("id", "trade_date").agg(F.sort_array(F.collect_list(F.struct("micros", "tick_return", "tick_volume"))).alias("ticks"))
-    marked = session_marks(clean, cfg.cutoff).join(ticks, ["id", "trade_date"]).select(
+    ticks = ob.tick_values(ob.distinct_bars(bar_views(bars)))
+    marked = ob.tick_days(ticks, *mark_columns(cfg.cutoff), cutoff=cfg.cutoff, n_lags=cfg.intraday_lags).select(
         "id.id", "trade_date", F.col("id.view").alias("filed"), F.struct("pre", "post", "has_pre", "has_post", "ticks").alias("marks"), F.lit(None).cast("struct<est_vol:double,mdv_63:double>").alias("risk")
     )
     risk = daily.withColumn("filed", daily_file_date("file_name")).where("filed is not null")

@@ -19,19 +19,22 @@ def session_marks(bars_clean: DataFrame, cutoff: str = DEFAULT.cutoff) -> DataFr
     """Per instrument-day: last non-null cumulative return at or before the cutoff and after it.
 
     ``pre``/``post`` come from the latest bar with a non-null value on each
-    side; ``has_pre``/``has_post`` say whether any bar lies on that side. A
-    single grouped aggregate: partial aggregation collapses each
-    instrument-day before the shuffle, however many bars it has.
+    side; ``has_pre``/``has_post`` say whether any bar lies on that side.
     """
+    return bars_clean.groupBy(*KEY).agg(*mark_columns(cutoff))
+
+
+def mark_columns(cutoff: str = DEFAULT.cutoff) -> list[F.Column]:
+    """The session marks as aggregates over the clean bars of an instrument-day."""
     cut = F.lit(cutoff_micros(cutoff))
     early = F.col("micros") <= cut
     valid = F.col("cum_return_resid").isNotNull()
-    return bars_clean.groupBy(*KEY).agg(
+    return [
         F.max_by("cum_return_resid", F.when(early & valid, F.col("micros"))).alias("pre"),
         F.max_by("cum_return_resid", F.when(~early & valid, F.col("micros"))).alias("post"),
         F.bool_or(early).alias("has_pre"),
         F.bool_or(~early).alias("has_post"),
-    )
+    ]
 
 
 def daily_first_values(marks: DataFrame, risk: DataFrame) -> DataFrame:

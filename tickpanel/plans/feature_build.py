@@ -14,8 +14,8 @@ Feature build, over bars and daily risk rows scanned by delivery date:
 5. the inner join of features, weights and targets, with the regime, and
    basis-point scaling.
 
-The clean bars, the day-grain marks and the rolling features are each read by several
-later steps, so they are stored in the shared checkpoint folder: the raw bars are read once, and a
+The marks and latest ticks of each instrument-day, the day-grain values and the rolling features are each read by several
+later steps, so they are stored in the shared checkpoint folder: the raw bars are read and shuffled once, and a
 lost executor recomputes from there.
 """
 
@@ -45,22 +45,26 @@ KEY = ["id", "trade_date"]
 class DayPanel:
     """Day-grain results of the first pipeline steps."""
 
-    clean_bars: DataFrame  # one row per (id, trade_date, time), with event time
+    ticks: DataFrame | None  # the latest ticks of each instrument-day, if asked for
     day: DataFrame  # session marks with est_vol and mdv_63, one row per instrument-day with bars
     forward: DataFrame  # closing rows with raw and normalised targets
 
 
 def day_panel(bars: DataFrame, daily: DataFrame, cfg: PanelConfig = DEFAULT, checkpoint: bool = True, with_ticks: bool = False) -> DayPanel:
-    """The day-grain steps. ``with_ticks`` stores the clean bars, so that later tick features don't read the raw ones again."""
-    clean = ob.distinct_bars(bars)
-    if with_ticks:
-        clean = stored(clean, "clean-bars")
+    """The day-grain steps. ``with_ticks`` also finds the latest ticks of each day, for the intraday lags."""
+    marks = stored(marked_ticks(bars, cfg), "marked-ticks") if with_ticks else os_.session_marks(ob.distinct_bars(bars), cfg.cutoff)
+    ticks = marks.select(*KEY, "ticks") if with_ticks else None
     risk = ob.risk_values(daily)
-    marks = os_.session_marks(clean, cfg.cutoff)
-    day = os_.daily_first_values(marks, risk)
+    day = os_.daily_first_values(marks.drop("ticks"), risk)
     if checkpoint:
         day = cut_lineage(day)
-    return DayPanel(clean, day, os_.forward_returns(day))
+    return DayPanel(ticks, day, os_.forward_returns(day))
+
+
+def marked_ticks(bars: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Session marks and latest ticks of every instrument-day, in one shuffle of the bars."""
+    ticks = ob.tick_values(ob.distinct_bars(bars))
+    return ob.tick_days(ticks, *os_.mark_columns(cfg.cutoff), cutoff=cfg.cutoff, n_lags=cfg.intraday_lags)
 
 
 def clipped_target(forward: DataFrame, cfg: PanelConfig = DEFAULT, bounds: DataFrame | None = None) -> DataFrame:
@@ -75,8 +79,7 @@ def rolling_features(panel: DayPanel, target: DataFrame, cfg: PanelConfig = DEFA
     """(id, trade_date, ret_d, ret_t, vol_t) as fractions, one row per instrument-day in either part."""
     lagged = os_.lagged_target(target)
     daily = of.daily_lags(lagged, cfg.daily_lags)
-    ticks = ob.tick_values(panel.clean_bars, cfg.slice_seconds)
-    intraday = ob.intraday_lags(ticks, cfg.cutoff, cfg.intraday_lags)
+    intraday = ob.intraday_lags(panel.ticks, cfg.cutoff, cfg.intraday_lags)
     return of.rolling_features(daily, intraday, cfg.daily_lags, cfg.intraday_lags)
 
 

@@ -4,7 +4,7 @@ The build runs in stages, and each stage writes its result below a state
 folder that belongs to the output table and to the run's inputs and
 parameters:
 
-1. ``bars`` and ``panel``: the clean bars, and day-grain session marks with the daily risk values;
+1. ``days`` and ``panel``: session marks and latest ticks of each instrument-day, and the marks with the daily risk values;
 2. ``target``   the winsorised forward target (needs the whole range);
 3. ``rolling``  daily and intraday lags;
 4. ``table``    the assembled table with weights and regimes, by date;
@@ -96,8 +96,8 @@ def resume_build(
     daily = st.scan_daily(st.read_table(spark, tables_dir, "daily_risk"), s, e, check=False)
     models = st.read_table(spark, tables_dir, "regime_models")
 
-    clean = _stage(spark, f"{state}/bars", lambda: ob.distinct_bars(bars))
-    day = _stage(spark, f"{state}/panel", lambda: os_.daily_first_values(os_.session_marks(clean, cfg.cutoff), ob.risk_values(daily)))
+    days = _stage(spark, f"{state}/days", lambda: pl.marked_ticks(bars, cfg))
+    day = _stage(spark, f"{state}/panel", lambda: os_.daily_first_values(days.drop("ticks"), ob.risk_values(daily)))
     if stop_after == "panel":
         return False
     target = _stage(spark, f"{state}/target", lambda: pl.clipped_target(os_.forward_returns(day), cfg))
@@ -105,7 +105,7 @@ def resume_build(
         return False
 
     def rolling():
-        return pl.rolling_features(pl.DayPanel(clean, day, os_.forward_returns(day)), target, cfg)
+        return pl.rolling_features(pl.DayPanel(days, day, os_.forward_returns(day)), target, cfg)
 
     roll = _stage(spark, f"{state}/rolling", rolling)
     if stop_after == "rolling":
