@@ -23,7 +23,7 @@ def test_bars_are_shuffled_once(spark):
 
 
 def test_lags_reach_into_the_day_before(spark):
-    (row,) = ob.intraday_lags(pl.marked_ticks(bars(spark), pl.DEFAULT)).collect()
+    (row,) = ob.lags_of_days(pl.marked_ticks(bars(spark), pl.DEFAULT)).collect()
     assert (row.id, row.trade_date, row.ret_t_1, row.vol_t_1) == ("A", SECOND, 0.25, 8.0)
     assert (row.ret_t_2, row.vol_t_2) == (0.0, 11.0)  # the null bar after the cutoff of the first day
     assert [row[f"vol_t_{k}"] for k in range(3, 27)] == [1.0] * 24

@@ -141,7 +141,12 @@ def tick_days(ticks: DataFrame, *also: F.Column, cutoff: str = DEFAULT.cutoff, n
     return ranked.groupBy(*KEY).agg(*also, F.sort_array(F.collect_list(tick)).alias("ticks"))
 
 
-def intraday_lags(days: DataFrame, cutoff: str = DEFAULT.cutoff, n_lags: int = DEFAULT.intraday_lags) -> DataFrame:
+def intraday_lags(ticks: DataFrame, cutoff: str = DEFAULT.cutoff, n_lags: int = DEFAULT.intraday_lags) -> DataFrame:
+    """The lags of ``lags_of_days``, from the ticks of all bars."""
+    return lags_of_days(tick_days(ticks, cutoff=cutoff, n_lags=n_lags), cutoff, n_lags)
+
+
+def lags_of_days(days: DataFrame, cutoff: str = DEFAULT.cutoff, n_lags: int = DEFAULT.intraday_lags) -> DataFrame:
     """For each bar stamped exactly at the cutoff, the last ``n_lags`` tick returns and volumes.
 
     ``days`` holds the ``ticks`` of each instrument-day (``tick_days``). Lag

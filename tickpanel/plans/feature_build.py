@@ -79,7 +79,7 @@ def rolling_features(panel: DayPanel, target: DataFrame, cfg: PanelConfig = DEFA
     """(id, trade_date, ret_d, ret_t, vol_t) as fractions, one row per instrument-day in either part."""
     lagged = os_.lagged_target(target)
     daily = of.daily_lags(lagged, cfg.daily_lags)
-    intraday = ob.intraday_lags(panel.ticks, cfg.cutoff, cfg.intraday_lags)
+    intraday = ob.lags_of_days(panel.ticks, cfg.cutoff, cfg.intraday_lags)
     return of.rolling_features(daily, intraday, cfg.daily_lags, cfg.intraday_lags)
 
 
