@@ -49,6 +49,12 @@ def test_likelihood_and_expected_counts(chain):
             np.testing.assert_allclose(found, expected, atol=1e-4)
 
 
+def test_words_lie_side_by_side_for_each_state(chain):
+    run = chain.filtered(np.arange(12), np.array([2, 7, 3]), stretch=3)
+    assert run.classes.tolist() == [2, 5, 9, 0, 8, 3, 6, 10, 1, 4, 7, 11]  # the first word of every stretch, longest first, then the second
+    assert run.states.shape == (3, 12) and run.states.flags.c_contiguous
+
+
 def test_scores(spark):
     one, other = "red green blue Green ", "eins zwei drei vier "
     rows = [(i, (one if i % 2 else other) * (5 + i % 7), -1.0) for i in range(60)] + [(60, None, 0.0), (60, "", 0.0), (None, "red  zwei\tnew", 0.0)]

@@ -71,89 +71,102 @@ class Chain:
         return Stretches(self, classes, sizes, stretch)
 
 
-def _row_sums(x: np.ndarray) -> np.ndarray:
-    """Sums over short rows, several times as fast as ``x.sum(axis=1, keepdims=True)``."""
-    return x @ np.ones((x.shape[1], 1), x.dtype)
+def _scaled(x: np.ndarray) -> np.ndarray:
+    """Divide each column by its sum, in place; return the sums."""
+    total = np.add.reduce(x, axis=0)
+    x /= total
+    return total
 
 
 class Stretches:
     """Texts, joined in ``classes``, run through a chain from front to back.
 
-    ``likelihood`` holds the log10 probability of each text's classes.
+    ``likelihood`` holds the log10 probability of each text's classes. Arrays have a row per state and a column per stretch or word, so
+    that every operation runs along many stretches. Words are kept in the order in which they are visited: the first of every stretch, then the second.
     """
 
     def __init__(self, chain: Chain, classes: np.ndarray, sizes: np.ndarray, stretch: int) -> None:
-        self.chain, self.classes = chain, classes
+        self.chain = chain
         count = -(-sizes // stretch)
-        text = np.repeat(np.arange(len(sizes)), count)
-        number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-        begin = (np.cumsum(sizes) - sizes)[text] + number * stretch
-        length = np.minimum(sizes[text] - number * stretch, stretch)
+        self.text = np.repeat(np.arange(len(sizes)), count)
+        number = np.arange(len(self.text)) - np.repeat(np.cumsum(count) - count, count)
+        begin = (np.cumsum(sizes) - sizes)[self.text] + number * stretch
+        length = np.minimum(sizes[self.text] - number * stretch, stretch)
         order = np.argsort(-length, kind="stable")  # those still running are then always the first ones
-        self.begin, self.length = begin[order], length[order]
-        self.running = np.searchsorted(-self.length, -np.arange(self.length[0] if len(length) else 0), side="left")
+        begin, self.length = begin[order], length[order]
+        running = np.searchsorted(-self.length, -np.arange(self.length[0] if len(length) else 0), side="left")
         self.place = np.empty(len(order), np.int64)
         self.place[order] = np.arange(len(order))
         self.first = np.cumsum(count) - count
         self.count = count
+        ends = np.cumsum(running)
+        self.visits = [slice(end - n, end) for n, end in zip(running.tolist(), ends.tolist(), strict=True)]
+        self.classes = np.concatenate([classes[begin[:n] + t] for t, n in enumerate(running)] or [classes])
 
-        before = np.broadcast_to(chain.start, (len(order), len(chain.start))).copy()
+        before = np.repeat(chain.start[:, None], len(order), axis=1)
         self.through = self._through() if (count > 1).any() else None
         for k in range(1, count.max(initial=0)):  # the state at each cut
             at = self.place[self.first[count > k] + k - 1]
-            state = np.einsum("ni,nij->nj", before[at], self.through[at])
-            before[self.place[self.first[count > k] + k]] = state / state.sum(axis=1, keepdims=True)
-        logs = np.zeros(len(order))
-        self.states = []  # after each word, given all words up to it
-        for t, n in enumerate(self.running):
-            state = before[:n] * chain.emit[classes[self.begin[:n] + t]]
-            total = _row_sums(state)
-            logs[:n] += np.log10(total[:, 0])
-            state /= total
-            self.states.append(state)
-            before = state @ chain.move
-        self.likelihood = np.bincount(text, logs[self.place], len(sizes))
+            state = np.einsum("in,ijn->jn", before[:, at], self.through[:, :, at])
+            before[:, self.place[self.first[count > k] + k]] = state / state.sum(axis=0)
+        self.states = np.empty((len(chain.start), len(self.classes)), np.float32)  # after each word, given all words up to it
+        self.odds = np.empty(len(self.classes), np.float32)  # of each word, given all words before it
+        for visit in self.visits:
+            state = before[:, : visit.stop - visit.start] * self._emit(self.classes[visit])
+            self.odds[visit] = _scaled(state)
+            self.states[:, visit] = state
+            before = chain.move.T @ state
+
+    @property
+    def likelihood(self) -> np.ndarray:
+        logs, odds = np.zeros(len(self.length)), np.log10(self.odds)
+        for visit in self.visits:
+            logs[: visit.stop - visit.start] += odds[visit]
+        return np.bincount(self.text, logs[self.place], len(self.count))
+
+    def _emit(self, classes: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(self.chain.emit.take(classes, axis=0).T)
 
     def _through(self) -> np.ndarray:
         """For each stretch, where each state before it leads, up to a factor; only texts with several stretches need it."""
         states = len(self.chain.start)
-        many = np.zeros(len(self.begin), bool)
+        many = np.zeros(len(self.length), bool)
         many[self.place] = np.repeat(self.count > 1, self.count)
-        lead = np.broadcast_to(np.eye(states, dtype=np.float32), (many.sum(), states, states)).copy()
-        begin = self.begin[many]
-        for t, n in enumerate(np.searchsorted(-self.length[many], -np.arange(self.length[many][0]), side="left")):
-            step = (lead[:n] * self.chain.emit[self.classes[begin[:n] + t]][:, None, :]).reshape(-1, states) @ self.chain.move
-            step = step.reshape(n, -1)
-            lead[:n] = (step / _row_sums(step)).reshape(n, states, states)
-        out = np.zeros((len(many), states, states), np.float32)
-        out[many] = lead
+        at = np.flatnonzero(many)
+        lead = np.repeat(np.eye(states, dtype=np.float32)[:, :, None], len(at), axis=2)
+        for visit in self.visits[: self.length[at[0]]]:
+            n = np.searchsorted(at, visit.stop - visit.start)
+            step = self.chain.move.T @ (lead[:, :, :n] * self._emit(self.classes[visit][at[:n]]))
+            _scaled(step.reshape(-1, n))
+            lead[:, :, :n] = step
+        out = np.zeros((states, states, len(many)), np.float32)
+        out[:, :, at] = lead
         return out
 
     def expected(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected starts, moves and emissions, given the whole texts."""
         chain, states = self.chain, len(self.chain.start)
-        ahead = np.ones((len(self.begin), states), np.float32)  # how well each next state explains the words to come
+        ahead = np.ones((states, len(self.length)), np.float32)  # how well each next state explains the words to come
         for k in range(self.count.max(initial=0) - 1, 0, -1):
             at = self.place[self.first[self.count > k] + k]
-            seen = np.einsum("nij,nj->ni", self.through[at], ahead[at])
-            ahead[self.place[self.first[self.count > k] + k - 1]] = seen / seen.max(axis=1, keepdims=True)
-        last = np.zeros(len(self.begin), bool)
+            seen = np.einsum("ijn,jn->in", self.through[:, :, at], ahead[:, at])
+            ahead[:, self.place[self.first[self.count > k] + k - 1]] = seen / seen.max(axis=0)
+        last = np.zeros(len(self.length), bool)
         last[self.place[self.first + self.count - 1]] = True
-        moves, posterior = np.zeros((states, states)), np.empty((len(self.classes), states), np.float32)
-        for t in range(len(self.running) - 1, -1, -1):
-            n, later = self.running[t], self.running[t + 1] if t + 1 < len(self.running) else 0
-            reached = ahead[:n] @ chain.move.T
-            both = self.states[t] * reached
-            total = _row_sums(both)
-            at = self.begin[:n] + t
-            posterior[at] = both / total
-            left = self.states[t] / total
-            left[later:][last[later:n]] = 0  # nothing follows the end of a text
-            moves += left.T @ ahead[:n]
-            reached *= chain.emit[self.classes[at]]
-            ahead[:n] = reached / _row_sums(reached)
-        starts = posterior[self.begin[self.place[self.first]]].sum(axis=0)
-        emitted = np.stack([np.bincount(self.classes, posterior[:, k], CLASSES) for k in range(states)], axis=1)
+        moves, posterior, later = np.zeros((states, states)), np.empty_like(self.states), 0
+        for visit in reversed(self.visits):
+            n = visit.stop - visit.start
+            state, reached = self.states[:, visit], chain.move @ ahead[:, :n]
+            both = state * reached
+            left = state / _scaled(both)
+            posterior[:, visit] = both
+            left[:, later:][:, last[later:n]] = 0  # nothing follows the end of a text
+            moves += left @ ahead[:, :n].T
+            reached *= self._emit(self.classes[visit])
+            _scaled(reached)
+            ahead[:, :n], later = reached, n
+        starts = posterior[:, self.place[self.first]].sum(axis=1)
+        emitted = np.stack([np.bincount(self.classes, row, CLASSES) for row in posterior], axis=1)
         return starts, moves * chain.move, emitted
 
 
