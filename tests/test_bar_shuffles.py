@@ -28,3 +28,10 @@ def test_lags_reach_into_the_day_before(spark):
     assert (row.ret_t_2, row.vol_t_2) == (0.0, 11.0)  # the null bar after the cutoff of the first day
     assert [row[f"vol_t_{k}"] for k in range(3, 27)] == [1.0] * 24
     assert abs(row.ret_t_3 - (1.39 / 1.38 - 1)) < 1e-12
+
+
+def test_times_are_parsed_once(spark):
+    schema = "id string, trade_date date, bar_time string, cum_return_resid double, cum_volume double, file_name string"
+    plan = ob.distinct_bars(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Filter") == 1
+    assert plan.index("Filter") < plan.index("Aggregate")

@@ -49,12 +49,14 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
         finite("cum_return_resid").alias("cum_return_resid"),
         finite("cum_volume").alias("cum_volume"),
         delivery_order().alias("_order"),
-    ).where(F.col("micros").isNotNull())
+    )
     g = b.repartition(*KEY).groupBy(*KEY, "micros").agg(
         F.max_by("cum_return_resid", "_order").alias("cum_return_resid"),
         F.max_by("cum_volume", "_order").alias("cum_volume"),
+        F.max("micros").alias("_time"),
     )
-    return g.select(
+    # A condition on ``micros`` itself would be moved to the scan, where every time would be parsed once more.
+    return g.where(F.col("_time").isNotNull()).select(
         "id",
         "trade_date",
         "micros",
