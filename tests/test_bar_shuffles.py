@@ -22,6 +22,13 @@ def test_bars_are_shuffled_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_days_are_sorted_once_in_parts_of_bounded_size(spark):
+    marked = pl.marked_ticks(bars(spark), pl.DEFAULT)
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    # Spark must not join small parts: their bars take far more room than their packed size tells.
+    assert marked.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_lags_reach_into_the_day_before(spark):
     (row,) = ob.lags_of_days(pl.marked_ticks(bars(spark), pl.DEFAULT)).collect()
     assert (row.id, row.trade_date, row.ret_t_1, row.vol_t_1) == ("A", SECOND, 0.25, 8.0)

@@ -40,7 +40,9 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
     ``15:30:00.000``), are taken once; if deliveries disagree the latest
     file wins (``delivery_order``). NaN and infinite values become null.
     Bars whose time cannot be parsed are left out (``validate_bars`` reports
-    them). Rows are dealt by instrument and day, which later steps build on.
+    them). Rows are dealt by instrument and day, which later steps build on, into
+    ``spark.sql.shuffle.partitions`` parts. Spark would join these parts by their packed size; but all bars of
+    a part are held and sorted several times as large, and large parts would spill.
     """
     b = bars.select(
         "id",
@@ -50,7 +52,8 @@ def distinct_bars(bars: DataFrame) -> DataFrame:
         finite("cum_volume").alias("cum_volume"),
         delivery_order().alias("_order"),
     )
-    g = b.repartition(*KEY).groupBy(*KEY, "micros").agg(
+    parts = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    g = b.repartition(parts, *KEY).groupBy(*KEY, "micros").agg(
         F.max_by("cum_return_resid", "_order").alias("cum_return_resid"),
         F.max_by("cum_volume", "_order").alias("cum_volume"),
         F.max("micros").alias("_time"),
@@ -137,10 +140,13 @@ def tick_days(ticks: DataFrame, *also: F.Column, cutoff: str = DEFAULT.cutoff, n
     ``ticks`` holds ``micros``, ``tick_return`` and ``tick_volume`` of the latest ``n_lags`` bars on each side of the
     cutoff; no other bar can be a lag of a bar stamped at the cutoff.
     """
-    latest = Window.partitionBy(*KEY, "_late").orderBy(F.desc("micros"))
-    ranked = ticks.withColumn("_late", F.col("micros") > F.lit(cutoff_micros(cutoff))).withColumn("_rank", F.row_number().over(latest))
-    tick = F.when(F.col("_rank") <= n_lags, F.struct("micros", "tick_return", "tick_volume"))
-    return ranked.groupBy(*KEY).agg(*also, F.sort_array(F.collect_list(tick)).alias("ticks"))
+    late = F.lit(cutoff_micros(cutoff))
+    # In the order of the tick values, so that a day is sorted once: a bar is too early to be kept if as many follow it on its side.
+    following = F.lead("micros", n_lags).over(Window.partitionBy(*KEY).orderBy("micros"))
+    latest = ticks.withColumn("_following", following)
+    kept = F.col("_following").isNull() | ((F.col("_following") > late) & (F.col("micros") <= late))
+    tick = F.when(kept, F.struct("micros", "tick_return", "tick_volume"))
+    return latest.groupBy(*KEY).agg(*also, F.sort_array(F.collect_list(tick)).alias("ticks"))
 
 
 def intraday_lags(ticks: DataFrame, cutoff: str = DEFAULT.cutoff, n_lags: int = DEFAULT.intraday_lags) -> DataFrame:
