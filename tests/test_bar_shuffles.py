@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tickpanel.operators import bars as ob
+from tickpanel.operators import features as of
 from tickpanel.plans import feature_build as pl
 
 FIRST, SECOND = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
@@ -42,3 +43,14 @@ def test_times_are_parsed_once(spark):
     plan = ob.distinct_bars(spark.createDataFrame([], schema))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Filter") == 1
     assert plan.index("Filter") < plan.index("Aggregate")
+
+
+def test_lags_join_the_days_without_another_shuffle(spark):
+    # Made-up days: one with both kinds of lags, one with intraday lags that are all null, one with none.
+    days = spark.createDataFrame([("A", FIRST, 1.0), ("A", SECOND, 2.0), ("B", FIRST, 3.0)], "id string, trade_date date, target double")
+    daily = spark.createDataFrame([("A", SECOND, 0.5)], "id string, trade_date date, ret_d_1 double")
+    intraday = spark.createDataFrame([("A", FIRST, None, None), ("A", SECOND, 0.1, 9.0), ("C", FIRST, 0.2, 8.0)], "id string, trade_date date, ret_t_1 double, vol_t_1 double")
+    rows = of.with_lags(days, daily.hint("merge"), intraday.hint("merge"), 1, 1)
+    assert sorted(map(tuple, rows.collect())) == [("A", FIRST, 1.0, [None], [None], [None]), ("A", SECOND, 2.0, [0.5], [0.1], [9.0])]
+    plan = rows._jdf.queryExecution().executedPlan()
+    assert plan.toString().split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 3

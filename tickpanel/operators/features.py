@@ -39,14 +39,30 @@ def rolling_features(
     One row per instrument-day present in either part; the absent part is
     all null.
     """
-    j = daily.join(intraday, KEY, "full")
-    return j.select(
-        "id",
-        "trade_date",
-        F.array(*[F.col(c) for c in ret_d_cols(n_daily)]).alias("ret_d"),
-        F.array(*[F.col(c) for c in ret_t_cols(n_intraday)]).alias("ret_t"),
-        F.array(*[F.col(c) for c in vol_t_cols(n_intraday)]).alias("vol_t"),
-    )
+    return daily.join(intraday, KEY, "full").select(*KEY, *lag_arrays(n_daily, n_intraday))
+
+
+def with_lags(
+    days: DataFrame,
+    daily: DataFrame,
+    intraday: DataFrame,
+    n_daily: int = DEFAULT.daily_lags,
+    n_intraday: int = DEFAULT.intraday_lags,
+) -> DataFrame:
+    """The instrument-days of ``days`` present in either part, with the lags of ``rolling_features``.
+
+    These joins keep the rows of ``days`` where they are, so the lags are shuffled once; a full outer join's would be
+    shuffled again by whatever follows.
+    """
+    parts = [part.withColumn(f"_{i}", F.lit(True)) for i, part in enumerate((daily, intraday))]
+    both = days.join(parts[0], KEY, "left").join(parts[1], KEY, "left").where("_0 or _1")
+    return both.select(*days.columns, *lag_arrays(n_daily, n_intraday))
+
+
+def lag_arrays(n_daily: int = DEFAULT.daily_lags, n_intraday: int = DEFAULT.intraday_lags) -> list[F.Column]:
+    """The single lag columns as the arrays ``ret_d``, ``ret_t`` and ``vol_t``, oldest first."""
+    names = {"ret_d": ret_d_cols(n_daily), "ret_t": ret_t_cols(n_intraday), "vol_t": vol_t_cols(n_intraday)}
+    return [F.array(*columns).alias(name) for name, columns in names.items()]
 
 
 def sample_weights(day_values: DataFrame) -> DataFrame:
@@ -64,31 +80,15 @@ def sample_weights(day_values: DataFrame) -> DataFrame:
     )
 
 
-def market_series(rolling: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per date, the sum of sample_weight x ret_d_1 over instruments in either input.
+def market_series_from_lagged(lagged: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per date, the sum of sample_weight x previous target over instruments in either input.
 
     A missing row, null weight or null return counts as 0; weights are not
     renormalised. Values are fractions (before any basis-point scaling).
     """
-    r = rolling.select(*KEY, F.col("ret_d")[F.size("ret_d") - 1].alias("ret_d_1"))
-    return _weighted_by_date(r, weights)
-
-
-def market_series_from_lagged(lagged: DataFrame, weights: DataFrame) -> DataFrame:
-    """The market series from the lagged targets and the weights alone.
-
-    Equal to ``market_series`` of the full lag table: its rows beyond the
-    lagged targets are instrument-days with a cutoff bar, which all have
-    bars and so already have a weight row. This skips the tick-level work
-    when only the series is wanted.
-    """
-    return _weighted_by_date(lagged.select(*KEY, F.col("prev_target").alias("ret_d_1")), weights)
-
-
-def _weighted_by_date(r: DataFrame, weights: DataFrame) -> DataFrame:
-    j = r.join(weights, KEY, "full")
+    j = lagged.select(*KEY, "prev_target").join(weights, KEY, "full")
     return j.groupBy("trade_date").agg(
-        F.sum(F.coalesce(F.col("sample_weight") * F.col("ret_d_1"), F.lit(0.0))).alias("market_return")
+        F.sum(F.coalesce(F.col("sample_weight") * F.col("prev_target"), F.lit(0.0))).alias("market_return")
     )
 
 

@@ -14,7 +14,7 @@ Feature build, over bars and daily risk rows scanned by delivery date:
 5. the inner join of features, weights and targets, with the regime, and
    basis-point scaling.
 
-The marks and latest ticks of each instrument-day, the day-grain values and the rolling features are each read by several
+The marks and latest ticks of each instrument-day and the day-grain values are each read by several
 later steps, so they are stored in the shared checkpoint folder: the raw bars are read and shuffled once, and a
 lost executor recomputes from there.
 """
@@ -77,15 +77,17 @@ def clipped_target(forward: DataFrame, cfg: PanelConfig = DEFAULT, bounds: DataF
 
 def rolling_features(panel: DayPanel, target: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """(id, trade_date, ret_d, ret_t, vol_t) as fractions, one row per instrument-day in either part."""
-    lagged = os_.lagged_target(target)
-    daily = of.daily_lags(lagged, cfg.daily_lags)
-    intraday = ob.lags_of_days(panel.ticks, cfg.cutoff, cfg.intraday_lags)
-    return of.rolling_features(daily, intraday, cfg.daily_lags, cfg.intraday_lags)
+    return of.rolling_features(*_lags(panel.ticks, target, cfg), cfg.daily_lags, cfg.intraday_lags)
 
 
-def market_regime(rolling: DataFrame, weights: DataFrame, models: DataFrame) -> DataFrame:
+def _lags(ticks: DataFrame, target: DataFrame, cfg: PanelConfig) -> tuple[DataFrame, DataFrame]:
+    daily = of.daily_lags(os_.lagged_target(target), cfg.daily_lags)
+    return daily, ob.lags_of_days(ticks, cfg.cutoff, cfg.intraday_lags)
+
+
+def market_regime(target: DataFrame, weights: DataFrame, models: DataFrame) -> DataFrame:
     """(trade_date, regime): majority state over the models, decoded on the weighted market series."""
-    series = of.market_series(rolling, weights)
+    series = of.market_series_from_lagged(os_.lagged_target(target), weights)
     return orr.regime_vote(orr.regime_decode(series, models)).select("trade_date", "regime")
 
 
@@ -101,18 +103,19 @@ def build_features(
     """
     panel = day_panel(bars, daily, cfg, with_ticks=True)
     target = clipped_target(panel.forward, cfg)
-    rolling = cut_lineage(rolling_features(panel, target, cfg))
     weights = of.sample_weights(panel.day)
-    return assemble_table(rolling, weights, target, market_regime(rolling, weights, models), cfg)
+    return assemble_table(feature_rows(panel.ticks, weights, target, cfg), market_regime(target, weights, models), cfg)
 
 
-def assemble_table(
-    rolling: DataFrame, weights: DataFrame, target: DataFrame, regimes: DataFrame, cfg: PanelConfig = DEFAULT
-) -> DataFrame:
-    """Inner join of lags, weights and targets on (id, trade_date), the date's regime, then bps scaling."""
-    joined = rolling.join(weights, KEY, "inner").join(target, KEY, "inner")
-    joined = joined.join(broadcast_if_small(regimes), "trade_date", "left")
-    out = joined.select(
+def feature_rows(ticks: DataFrame, weights: DataFrame, target: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """The rows of the feature table but for the regime, as fractions: days with a weight, a target and any lags."""
+    days = target.join(weights, KEY)
+    return of.with_lags(days, *_lags(ticks, target, cfg), cfg.daily_lags, cfg.intraday_lags)
+
+
+def assemble_table(rows: DataFrame, regimes: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Give each row its date's regime, then scale to basis points."""
+    out = rows.join(broadcast_if_small(regimes), "trade_date", "left").select(
         "id", "trade_date", "ret_d", "ret_t", "vol_t", F.col("regime").cast("int"), "sample_weight", "target"
     )
     return of.scale_bps(out, cfg.bps)

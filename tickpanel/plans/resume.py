@@ -6,8 +6,8 @@ parameters:
 
 1. ``days`` and ``panel``: session marks and latest ticks of each instrument-day, and the marks with the daily risk values;
 2. ``target``   the winsorised forward target (needs the whole range);
-3. ``rolling``  daily and intraday lags;
-4. ``table``    the assembled table with weights and regimes, by date;
+3. ``rolling``  daily and intraday lags of the days with a target, and their weights;
+4. ``table``    the assembled table with regimes, by date;
 5. publication: a new version of the output, with these dates and the earlier
    version's other ones.
 
@@ -104,17 +104,13 @@ def resume_build(
     if stop_after == "target":
         return False
 
-    def rolling():
-        return pl.rolling_features(pl.DayPanel(days, day, os_.forward_returns(day)), target, cfg)
-
-    roll = _stage(spark, f"{state}/rolling", rolling)
+    weights = of.sample_weights(day)
+    rolling = _stage(spark, f"{state}/rolling", lambda: pl.feature_rows(days, weights, target, cfg))
     if stop_after == "rolling":
         return False
 
     def table():
-        weights = of.sample_weights(day)
-        regimes = pl.market_regime(roll, weights, models)
-        flat = pl.flat_features(pl.assemble_table(roll, weights, target, regimes, cfg), cfg)
+        flat = pl.flat_features(pl.assemble_table(rolling, pl.market_regime(target, weights, models), cfg), cfg)
         return flat.withColumn("regime", F.col("regime").cast("double")).hint("rebalance", F.col("trade_date"))
 
     staged = f"{state}/table"
