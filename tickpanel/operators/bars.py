@@ -29,7 +29,7 @@ def delivery_order(file_name: str | F.Column = "file_name", bar_time: str | F.Co
     """
     t = F.col(bar_time) if isinstance(bar_time, str) else bar_time
     day = F.coalesce(F.datediff(bar_file_date(file_name), F.lit("1970-01-01")), F.lit(-1)).cast("long")
-    spelling = F.when(t.rlike("^[0-9]:"), F.lit(16)).otherwise(F.lit(0)) + F.least(F.length(t), F.lit(15))
+    spelling = F.when(F.substring(t, 2, 1) == ":", F.lit(16)).otherwise(F.lit(0)) + F.least(F.length(t), F.lit(15))
     return (day + 1) * F.lit(64) + spelling
 
 
